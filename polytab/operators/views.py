@@ -8,31 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytab.functions.packed import raw_array, row_array, spark_type, typed_element
-from polytab.operators.catalog import with_catalog_columns
-
-
-def unique_column_names(names: list[str | None]) -> list[str]:
-    """Apply the column naming rule to already slugged names.
-
-    A leading digit gets a ``_`` prefix, an empty slug becomes ``_`` and a
-    repeat gets ``_2``, ``_3``, ... in field order.
-    """
-    seen: dict[str, int] = {}
-    out = []
-    for raw in names:
-        n = raw or ""
-        if n == "":
-            n = "_"
-        elif n[0].isdigit():
-            n = "_" + n
-        base = n
-        count = 1
-        while n in seen:
-            count += 1
-            n = f"{base}_{count}"
-        seen[n] = 1
-        out.append(n)
-    return out
+from polytab.operators.catalog import view_name, with_catalog_columns
+from polytab.operators.columns import column_names
 
 
 @dataclass
@@ -47,18 +24,16 @@ class DatasetSchema:
 
 def dataset_schema(spark: SparkSession, datasets: DataFrame, dataset_id: int) -> DatasetSchema | None:
     """Fetch one catalog entry's field list to the driver (metadata only)."""
-    from polytab.functions.text import slugify
     cat = with_catalog_columns(datasets.where(F.col("dataset_id") == dataset_id))
-    rows = (cat.select("dataset_id", "urn", "pk",
-                       F.transform("fields", lambda f: f["name"]).alias("names"),
+    rows = (cat.select("dataset_id", "urn", "pk", F.col("field_names").alias("names"),
                        F.transform("fields", lambda f: f["type"]).alias("types"),
-                       F.transform("fields", lambda f: slugify(f["name"])).alias("slugs"))
+                       column_names(F.col("field_names")).alias("columns"))
             .limit(1).collect())
     if not rows or rows[0]["names"] is None:
         return None
     r = rows[0]
     return DatasetSchema(r["dataset_id"], r["urn"], list(r["names"]), list(r["types"]),
-                         unique_column_names(list(r["slugs"])), r["pk"])
+                         list(r["columns"]), r["pk"])
 
 
 def parsed_rows(records: DataFrame, with_raw: bool = True) -> DataFrame:
@@ -100,18 +75,12 @@ def typed_view(spark: SparkSession, records: DataFrame, datasets: DataFrame, dat
     rows = parsed_rows(records.where(F.col("dataset_id") == dataset_id))
     out = rows.select(*[F.col(k) for k in keep], *typed_columns(schema))
     if register:
-        out.createOrReplaceTempView(temp_view_name(schema.urn))
+        out.createOrReplaceTempView(temp_view_name(spark, datasets, dataset_id))
     return out
 
 
-def temp_view_name(urn: str) -> str:
-    from polytab.functions.text import _ACCENT_DST, _ACCENT_SRC
-    import re
-    ns, _, uname = urn.rpartition(":")
-    table = str.maketrans(_ACCENT_SRC, _ACCENT_DST)
-
-    def slug(s: str) -> str:
-        s = s.translate(table)
-        s = re.sub(r"[^\w()]+", "_", s).strip("_")
-        return re.sub(r"[()_]+", "_", s).lower()
-    return f"vw_{slug(ns)}__{slug(uname)}" if ns else f"vw_{slug(uname)}"
+def temp_view_name(spark: SparkSession, datasets: DataFrame, dataset_id: int) -> str:
+    """``vw_<ns>__<uname>`` of a catalog dataset."""
+    row = (datasets.where(F.col("dataset_id") == dataset_id)
+           .select(view_name(F.col("namespace"), F.col("name")).alias("v")).limit(1).collect())
+    return row[0]["v"]
