@@ -75,7 +75,7 @@ def typed_element(x: Column, raw: Column, field_type: str | None) -> Column:
         return F.when(kind == "boolean", F.try_variant_get(x, "$", "boolean"))
     if t == "date":
         s = x.cast("string")
-        return F.when((kind == "string") & s.rlike(DATE_TEXT), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+        return F.when((kind == "string") & s.rlike(DATE_TEXT), F.try_to_date(s, "yyyy-MM-dd"))
     if t == "array":
         return F.when(kind == "array", F.try_variant_get(x, "$", "array<string>"))
     return element_text(x)

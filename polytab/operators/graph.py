@@ -12,11 +12,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from polytab.session import cut_lineage
+
 CHECKPOINT_EVERY = 4
 
 
 def _cut(df: DataFrame, i: int) -> DataFrame:
-    return df.checkpoint(eager=True) if (i + 1) % CHECKPOINT_EVERY == 0 else df
+    return cut_lineage(df, "links") if (i + 1) % CHECKPOINT_EVERY == 0 else df
 
 
 def follow_to_root(nodes: DataFrame, node: str = "dataset_id", parent: str = "projection_of") -> DataFrame:
@@ -68,7 +70,7 @@ def connected_components(nodes: DataFrame, node: str = "dataset_id", link: str =
         jump = label.select(F.col("id").alias("label"), F.col("label").alias("_jl"))
         new = (label.join(nbr, "id", "left").join(jump, "label", "left")
                .select("id", F.least("label", F.coalesce("_nl", "label"), F.coalesce("_jl", "label")).alias("label")))
-        new = new.checkpoint(eager=True)
+        new = cut_lineage(new, "labels")
         changed = new.join(label.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
         label = new
         if changed == 0:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -31,20 +31,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``.
+    """The cluster-shared folder for persisted job outputs.
 
-    Jobs that must persist tables (merges, ingests, exports) write below it,
-    each run in a fresh sub-folder, so nothing being read is overwritten.
+    This is ``spark.checkpoint.dir`` when the cluster names one, else the
+    session's warehouse folder (``spark.sql.warehouse.dir``). Jobs that must
+    persist tables (merges, ingests, exports) write below it, each run in a
+    fresh sub-folder, so nothing being read is overwritten.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/polytab/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Materialize ``df`` reliably: ``checkpoint()`` when a checkpoint folder is
+    set, else a Parquet table written below :func:`shared_dir`."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = new_output_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
