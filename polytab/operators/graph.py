@@ -44,7 +44,7 @@ def follow_to_root(nodes: DataFrame, node: str = "dataset_id", parent: str = "pr
                          F.when(F.col("_anc2") != F.col("anc"), F.col("depth") + F.col("_d2"))
                          .otherwise(F.col("depth")).alias("depth")))
         state = _cut(state, i)
-    roots = state.where(F.col("anc") == F.col("id")).select(F.col("id").alias("anc"))
+    roots = ids.join(links, "id", "left_anti").select(F.col("id").alias("anc"))
     done = state.join(roots.withColumn("_root", F.lit(True)), "anc", "left")
     return done.select(F.col("id").alias(node),
                        F.when(F.col("_root"), F.col("anc")).alias("root_id"),
