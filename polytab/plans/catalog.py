@@ -13,6 +13,28 @@ from polytab.tables import Tables
 
 ROW_LAYOUTS = ("tab-aoa", "tab-aoo")
 
+# The same results in SQL over the raw tables (DuckDB dialect), as checks.
+DROP_DATASET_SQL = """
+SELECT record_id, dataset_id FROM records
+WHERE dataset_id NOT IN (SELECT dataset_id FROM datasets WHERE NOT is_canonic)
+"""
+
+RECORDS_DEDUPE_LATEST_SQL = """
+SELECT dataset_id, part_id, row_no,
+       arg_max(record_id, (loaded_at, record_id)) AS record_id, arg_max(j, (loaded_at, record_id)) AS j
+FROM records GROUP BY dataset_id, part_id, row_no
+"""
+
+STORAGE_BY_NAMESPACE_SQL = """
+WITH ds AS (
+  SELECT d.dataset_id, d.namespace, count(r.record_id) AS n, coalesce(sum(strlen(coalesce(r.j, ''))), 0) AS b
+  FROM datasets d LEFT JOIN records r USING (dataset_id) GROUP BY d.dataset_id, d.namespace),
+names AS (SELECT name AS namespace FROM namespace_list UNION SELECT namespace FROM datasets)
+SELECT names.namespace, count(ds.dataset_id)::BIGINT AS n_datasets, coalesce(sum(ds.n), 0)::BIGINT AS n_records,
+       coalesce(sum(ds.b), 0)::BIGINT AS bytes
+FROM names LEFT JOIN ds USING (namespace) GROUP BY names.namespace
+"""
+
 
 def _row_counts(records: DataFrame) -> DataFrame:
     """Per dataset: records, and summed element counts of records holding a JSON array."""

@@ -14,6 +14,16 @@ from polytab.tables import Tables
 
 WORLD_PLACES = 7
 
+# The same results in SQL over the raw tables (DuckDB dialect), as checks.
+TRUNCATE_TEXT_SQL = """
+SELECT locality_id, CASE WHEN length(notes) > 60 THEN substring(notes, 1, 60) || '...' ELSE notes END AS short
+FROM localities
+"""
+
+ARRAY_TAIL_SQL = """
+SELECT locality_id, CASE WHEN alt_names IS NULL THEN NULL ELSE alt_names[2:] END AS tail FROM localities
+"""
+
 
 def normalize_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Locality names as standard lower-case word and term sequences."""

@@ -35,14 +35,6 @@ SELECT t.tag, t.n_defs, c.official_name_en AS country_name
 FROM tags t JOIN countries c ON t.region_code = c.iso_alpha_2
 """
 
-BIG_FULL_SQL = """
-WITH d AS (
-  SELECT dataset_id, namespace, jtd, name FROM datasets)
-SELECT r.record_id, r.dataset_id, d.jtd, n.ns_id::INTEGER AS ns_id, n.dft_lang
-FROM records r JOIN d ON r.dataset_id = d.dataset_id JOIN namespace_list n ON d.namespace = n.name
-"""
-
-
 def join_three_way(spark: SparkSession, folder: str) -> DataFrame:
     """Language tags joined to their countries and languages, sorted by tag."""
     t = Tables(spark, folder)
