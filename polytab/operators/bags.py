@@ -52,9 +52,9 @@ def latest_is_sub_of_rest(bags: DataFrame, group: str = "owner") -> DataFrame:
     latest_entries = explode_bags(
         present.join(latest.select(group, F.col("latest_bag_id").alias("bag_id")), [group, "bag_id"]),
         keep=(group,))
-    verdict = (latest_entries.join(inter, [group, "term"], "left")
+    contained = (latest_entries.join(inter, [group, "term"], "left")
                .groupBy(group).agg(F.bool_and(F.coalesce(F.col("m") <= F.col("_im"), F.lit(False))).alias("_ok")))
-    return (latest.join(verdict, group, "left")
+    return (latest.join(contained, group, "left")
             .select(group, "latest_bag_id", F.coalesce(F.col("_ok"), F.lit(True)).alias("is_sub")))
 
 

@@ -20,7 +20,7 @@ def type_lists(datasets: DataFrame) -> DataFrame:
 
 
 def merge_pairs(datasets: DataFrame) -> DataFrame:
-    """Each dataset S with ``sametypes_as = T`` (T in the catalog) judged as a merge of S into T."""
+    """Each dataset S with ``sametypes_as = T`` (T in the catalog) taken as a merge of S into T."""
     t = type_lists(datasets)
     s = t.where(F.col("sametypes_as").isNotNull()).select(
         F.col("dataset_id").alias("source_id"), F.col("sametypes_as").alias("into_id"), F.col("types").alias("_st"))
