@@ -51,29 +51,43 @@ def follow_to_root(nodes: DataFrame, node: str = "dataset_id", parent: str = "pr
                        F.when(F.col("_root"), F.col("depth")).cast("int").alias("depth"))
 
 
-def connected_components(nodes: DataFrame, node: str = "dataset_id", link: str = "sametypes_as",
-                         max_rounds: int = 64) -> DataFrame:
-    """Smallest node id of each node's component over undirected links.
+def component_labels(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``id, label`` for every node that occurs in ``edges``: the smallest node id of its component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself, its neighbours and its label's label, until
-    no label changes.
+    Rounds of two steps: each node hooks its larger neighbours, then itself and its smaller neighbours, onto the
+    smallest node it knows. Components turn into stars around their smallest node, long chains included, in a
+    number of rounds that grows with the logarithm of their size. The loop ends when a round changes no edge. Null
+    ends and self-links are ignored; repeated edges count once.
     """
-    ids = nodes.select(F.col(node).alias("id")).distinct()
-    directed = (nodes.select(F.col(node).alias("a"), F.col(link).alias("b")).where(F.col("b").isNotNull())
-                .join(ids.select(F.col("id").alias("b")), "b", "left_semi"))
-    edges = directed.union(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    label = ids.select("id", F.col("id").alias("label"))
-    for i in range(max_rounds):
-        nbr = (edges.join(label.select(F.col("id").alias("b"), F.col("label").alias("_l")), "b")
-               .groupBy(F.col("a").alias("id")).agg(F.min("_l").alias("_nl")))
-        jump = label.select(F.col("id").alias("label"), F.col("label").alias("_jl"))
-        new = (label.join(nbr, "id", "left").join(jump, "label", "left")
-               .select("id", F.least("label", F.coalesce("_nl", "label"), F.coalesce("_jl", "label")).alias("label")))
-        new = cut_lineage(new, "labels")
-        changed = new.join(label.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        label = new
-        if changed == 0:
-            break
+    links = (edges.select(F.greatest(a, b).alias("id"), F.least(a, b).alias("label"))
+             .where(F.col(a).isNotNull() & F.col(b).isNotNull()).where("id != label").distinct())
+    links, seen = cut_lineage(links, "links"), None
+    while (state := _edge_digest(links)) != seen:
+        seen = state
+        both = links.union(links.select("label", "id"))
+        least = both.groupBy("id").agg(F.min("label").alias("n")).select("id", F.least("id", "n").alias("least"))
+        larger = (both.where("label > id").join(least, "id")
+                  .select(F.col("label").alias("id"), F.col("least").alias("label")).distinct())
+        least = larger.groupBy("id").agg(F.min("label").alias("least"))
+        smaller = (larger.join(least, "id").where("label != least")
+                   .select(F.col("label").alias("id"), F.col("least").alias("label")))
+        links = cut_lineage(smaller.union(least.select("id", F.col("least").alias("label"))).distinct(), "links")
+    roots = links.select(F.col("label").alias("id"), "label").distinct()
+    return links.union(roots)
+
+
+def _edge_digest(links: DataFrame) -> tuple:
+    """Count and order-free hash of an edge table, to tell whether a round changed it."""
+    h = F.xxhash64("id", "label")
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(1 << 30)))).first())
+
+
+def connected_components(nodes: DataFrame, node: str = "dataset_id", link: str = "sametypes_as") -> DataFrame:
+    """Component (smallest node id) and its size for every node, over undirected links between listed nodes."""
+    ids = nodes.select(F.col(node).alias("id")).where("id IS NOT NULL").distinct()
+    edges = (nodes.select(F.col(node).alias("a"), F.col(link).alias("b"))
+             .join(ids.select(F.col("id").alias("b")), "b", "left_semi"))
+    label = (ids.join(component_labels(edges), "id", "left")
+             .select("id", F.coalesce("label", "id").alias("label")))
     sizes = label.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
     return label.join(sizes, "label").select(F.col("id").alias(node), F.col("label").alias("family_id"), "family_size")
