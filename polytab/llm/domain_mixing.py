@@ -23,7 +23,7 @@ from polytab.llm.text import stored, words_of
 SAMPLE_ROWS = 10_000
 N_FEATURES = 1 << 14
 #: Steps end once they change each domain by less than this part of its target.
-TOLERANCE = 0.01
+TOLERANCE = 0.002
 
 
 def _tokens(text: Column) -> Column:
