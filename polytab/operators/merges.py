@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from polytab.operators.catalog import make_urn, with_catalog_columns
+from polytab.operators.graph import follow_to_root
 
 
 def type_lists(datasets: DataFrame) -> DataFrame:
@@ -31,6 +32,19 @@ def merge_pairs(datasets: DataFrame) -> DataFrame:
         .when(F.col("_st") == F.col("_tt"), F.lit("merged")).otherwise(F.lit("mismatch")).alias("status")))
 
 
+def final_moves(moves: DataFrame) -> DataFrame:
+    """``moves`` with each source's target replaced by the last dataset of its chain, the one that stays.
+
+    Sources whose chain runs in a circle have no such dataset; they aren't moved.
+    """
+    targets = moves.select(F.col("into_id").alias("dataset_id")).distinct() \
+        .join(moves.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti")
+    nodes = moves.select(F.col("source_id").alias("dataset_id"), F.col("into_id").alias("projection_of")) \
+        .unionByName(targets.withColumn("projection_of", F.lit(None).cast("bigint")))
+    return (follow_to_root(nodes).where("root_id IS NOT NULL AND root_id != dataset_id")
+            .select(F.col("dataset_id").alias("source_id"), F.col("root_id").alias("into_id")))
+
+
 def move_records(records: DataFrame, moves: DataFrame) -> DataFrame:
     """Rewrite ``dataset_id`` and ``part_id`` of moved records in one pass.
 

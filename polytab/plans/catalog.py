@@ -133,8 +133,8 @@ def merge_into(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     pairs = merges.merge_pairs(t.datasets)
     counts = t.records.groupBy(F.col("dataset_id").alias("source_id")).agg(F.count(F.lit(1)).alias("_n"))
-    moved = pairs.where(F.col("status") == "merged")
-    new_records = merges.move_records(t.records, moved.select("source_id", "into_id"))
+    moved = merges.final_moves(pairs.where(F.col("status") == "merged").select("source_id", "into_id"))
+    new_records = merges.move_records(t.records, moved)
     write_table(spark, new_records, "unified_merged", ["dataset_id"])
     write_table(spark, t.datasets.join(moved.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti"),
                 "catalog_merged")
@@ -152,8 +152,9 @@ def merge_many_into(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     groups = merges.merge_groups(t.datasets)
     merged = groups.where(F.col("status") == "merged").select("into_id", F.explode("sources").alias("source_id"))
-    write_table(spark, merges.move_records(t.records, merged), "unified_merged", ["dataset_id"])
-    write_table(spark, t.datasets.join(merged.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti"),
+    moved = merges.final_moves(merged.select("source_id", "into_id"))
+    write_table(spark, merges.move_records(t.records, moved), "unified_merged", ["dataset_id"])
+    write_table(spark, t.datasets.join(moved.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti"),
                 "catalog_merged")
     counts = t.records.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
     own = groups.join(counts.withColumnRenamed("dataset_id", "into_id"), "into_id", "left") \
