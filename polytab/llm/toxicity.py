@@ -10,7 +10,6 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -120,9 +119,12 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
               .where(F.col("n") >= MIN_TEXTS)
               .orderBy(F.desc(F.abs(share) / F.sqrt(F.col("n"))), "feature").limit(MAX_FEATURES).select("feature"))
     names = sorted(r[0] for r in chosen.collect())
-    column = pd.Series(np.arange(len(names)), names)
-    used = found.join(F.broadcast(chosen), "feature").drop("label").toPandas().sort_values(["row", "feature"])
-    at, to = np.searchsorted(totals["row"], used["row"]), column[used["feature"]].to_numpy()
+    columns = found.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
+    used = (found.join(F.broadcast(columns), "feature")  # numbers only: this is the largest table that the driver gets
+            .select("row", "place", F.col("own").cast("byte"), F.col("change").cast("byte")).toPandas())
+    at, to = np.searchsorted(totals["row"], used["row"]).astype(np.int32), used["place"].to_numpy()
+    order = np.lexsort((to, at))
+    at, to, used = at[order], to[order], used[["own", "change"]].iloc[order]
     own, change = used["own"].to_numpy() > 0, used["change"].to_numpy()
     altered = change != 0
     pairs = np.unique(at[altered], return_inverse=True)[1]
