@@ -110,27 +110,41 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     texts = labelled.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
                             F.col(label_col).cast("int").alias("label")).where("label IS NOT NULL")
     found = stored(texts.mapInArrow(explode, "row long, feature string, label int, own int, change int"), "toxic-features")
-    totals = found.groupBy("row").agg(F.max("label").alias("label")).toPandas().sort_values("row")
-    if totals.empty:
+    n, toxic = found.groupBy("row").agg(F.max("label").alias("label")).agg(F.count("label"), F.sum("label")).first()
+    if not n:
         return Model({}, 0.0)
-    n, toxic = len(totals), int(totals["label"].sum())
     share = F.col("toxic") / max(toxic, 1) - (F.col("n") - F.col("toxic")) / max(n - toxic, 1)
     chosen = (found.groupBy("feature").agg(F.sum("own").alias("n"), F.sum(F.col("own") * F.col("label")).alias("toxic"))
               .where(F.col("n") >= MIN_TEXTS)
               .orderBy(F.desc(F.abs(share) / F.sqrt(F.col("n"))), "feature").limit(MAX_FEATURES).select("feature"))
     names = sorted(r[0] for r in chosen.collect())
     columns = found.sparkSession.createDataFrame(list(enumerate(names)), "place int, feature string")
-    used = (found.join(F.broadcast(columns), "feature")  # numbers only: this is the largest table that the driver gets
-            .select("row", "place", F.col("own").cast("byte"), F.col("change").cast("byte")).toPandas())
-    at, to = np.searchsorted(totals["row"], used["row"]).astype(np.int32), used["place"].to_numpy()
-    order = np.lexsort((to, at))
-    at, to, used = at[order], to[order], used[["own", "change"]].iloc[order]
-    own, change = used["own"].to_numpy() > 0, used["change"].to_numpy()
-    altered = change != 0
-    pairs = np.unique(at[altered], return_inverse=True)[1]
-    weights, bias = _fit(at[own], to[own], totals["label"].to_numpy(), (pairs, to[altered], change[altered]), len(names),
-                         fairness)
-    return Model({f: float(w) for f, w in zip(names, weights) if abs(w) > 1e-4}, float(bias))
+
+    def places(condition: str):
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.col("place"))))
+
+    # one row per text, so that a single task can hold the sample and the driver only gets the weights
+    rows = (found.join(F.broadcast(columns), "feature", "left").groupBy("row")
+            .agg(F.max("label").alias("label"), places("own > 0").alias("own"), places("change > 0").alias("lost"),
+                 places("change < 0").alias("gained")))
+
+    def fit(batches):
+        table = pa.Table.from_batches(batches).sort_by("row")
+        own, lost, gained = (_entries(table[c].combine_chunks()) for c in ("own", "lost", "gained"))
+        altered, places = (np.concatenate(x) for x in zip(lost, gained))
+        pairs = np.unique(altered, return_inverse=True)[1]
+        sign = np.repeat([1, -1], [len(lost[0]), len(gained[0])])
+        weights, bias = _fit(*own, table["label"].to_numpy(), (pairs, places, sign), len(names), fairness)
+        yield pa.record_batch({"place": np.arange(-1, len(names), dtype=np.int32), "weight": np.append(bias, weights)})
+
+    weights = {r["place"]: r["weight"] for r in rows.repartition(1).mapInArrow(fit, "place int, weight double").collect()}
+    return Model({f: weights[i] for i, f in enumerate(names) if abs(weights[i]) > 1e-4}, weights[-1])
+
+
+def _entries(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and value of every element of a column of lists."""
+    lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists), dtype=np.int32), lengths), lists.flatten().to_numpy()
 
 
 def bounded_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
