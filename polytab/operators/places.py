@@ -43,7 +43,9 @@ def range_lookup(addresses: DataFrame, localities: DataFrame) -> DataFrame:
     address's bucket, then filtered exactly; addresses without a value or a
     match keep one row with a null locality.
     """
-    iv = locality_intervals(localities)
+    iv = (locality_intervals(localities)
+          .withColumn("lo", F.greatest("lo", F.lit(0))).withColumn("hi", F.least("hi", F.lit(10 ** MAX_POSTAL_DIGITS)))
+          .where("lo < hi"))
     width = bucket_width(iv)
     buckets = iv.select("locality_id", "lo", "hi", F.explode(F.sequence(
         F.floor(F.col("lo") / width), F.floor((F.col("hi") - 1) / width))).alias("b"))
@@ -60,33 +62,59 @@ def comparable_name(name: Column) -> Column:
     return F.lower(F.trim(nfc(name)))
 
 
-def deletion_variants(s: Column, depth: int = MAX_DISTANCE) -> Column:
-    """The text and every text made from it by deleting up to ``depth`` characters."""
-    level = F.array(s)
-    out = level
-    for _ in range(depth):
-        level = F.array_distinct(F.flatten(F.transform(level, lambda w: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.char_length(w), F.lit(1))),
-            lambda i: F.concat(F.substring(w, 1, i - 1), F.substring(w, i + 1, 1 << 30))))))
-        out = F.array_union(out, level)
-    return out
+def _piece(name: str, length: str, i: int, shift: int, pieces: int) -> str:
+    """Piece ``i`` of a text of the given length cut into ``pieces``, read from ``name`` moved by ``shift``; null
+    where that lies outside of ``name``."""
+    start, end = f"({i} * {length} div {pieces} + {shift})", f"({i + 1} * {length} div {pieces} + {shift})"
+    return (f"CASE WHEN {length} >= {pieces} AND {start} >= 0 AND {end} <= char_length({name}) THEN "
+            f"struct(int({length}) AS length, {i} AS i, substring({name}, int({start} + 1), int({end} - {start})) AS piece) END")
+
+
+def _short(length: str, pieces: int) -> str:
+    """One block for each length too short to be cut."""
+    return f"CASE WHEN {length} BETWEEN 0 AND {pieces - 1} THEN struct(int({length}) AS length, -1 AS i, '' AS piece) END"
+
+
+def name_pieces(name: str, max_distance: int) -> Column:
+    """Blocks of a stored name: its ``max_distance + 1`` pieces."""
+    n, length = max_distance + 1, f"char_length({name})"
+    return F.array_compact(F.array(*map(F.expr, [_short(length, n), *(_piece(name, length, i, 0, n) for i in range(n))])))
+
+
+def pieces_within_reach(name: str, max_distance: int) -> Column:
+    """Blocks that a stored name within ``max_distance`` edits of ``name`` may share with it.
+
+    Some piece of the stored name is left whole. The edits before it move it, and those after it make up the rest of
+    the difference in length, which leaves few places for it (Li et al., "Pass-Join", 2011).
+    """
+    k, keys = max_distance, []
+    for longer in range(-k, k + 1):
+        length = f"(char_length({name}) - {longer})"
+        keys.append(_short(length, k + 1))
+        for i in range(k + 1):
+            keys += [_piece(name, length, i, shift, k + 1)
+                     for shift in range(max(-i, longer - k + i), min(i, longer + k - i) + 1)]
+    return F.array_distinct(F.array_compact(F.array(*map(F.expr, keys))))
 
 
 def fuzzy_match(addresses: DataFrame, localities: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Address and locality pairs of the same state whose names are within ``max_distance`` edits.
 
-    Blocking is exact: two texts within ``k`` edits share a text reachable by
-    at most ``k`` deletions from each, so joining on ``(state, variant)``
-    finds every qualifying pair without comparing all pairs of a state.
+    Distinct names of a state are matched first, so a name that many addresses share is compared once. Names meet
+    where they share a piece, which finds every qualifying pair without comparing all names of a state.
     """
     a = (addresses.where(F.col("city_text").isNotNull() & F.col("state").isNotNull())
          .select("address_id", F.upper(F.trim("state")).alias("state"), comparable_name(F.col("city_text")).alias("a_name")))
     loc = localities.select("locality_id", "state", comparable_name(F.col("name")).alias("l_name"))
-    av = a.select("address_id", "state", "a_name", F.explode(deletion_variants(F.col("a_name"), max_distance)).alias("v"))
-    lv = loc.select("locality_id", "state", "l_name", F.explode(deletion_variants(F.col("l_name"), max_distance)).alias("v"))
-    pairs = av.join(lv, ["state", "v"]).select("address_id", "locality_id", "a_name", "l_name").distinct()
-    scored = pairs.select("address_id", "locality_id", F.levenshtein("a_name", "l_name", max_distance).alias("distance"))
-    return scored.where(F.col("distance") >= 0).select("address_id", "locality_id", F.col("distance").cast("int"))
+    asked = a.select("state", "a_name").distinct().select(
+        "state", "a_name", F.inline(pieces_within_reach("a_name", max_distance)))
+    known = loc.select("state", "l_name").distinct().select(
+        "state", "l_name", F.inline(name_pieces("l_name", max_distance)))
+    names = (asked.join(known, ["state", "length", "i", "piece"])
+             .select("state", "a_name", "l_name", F.levenshtein("a_name", "l_name", max_distance).alias("distance"))
+             .where("distance >= 0").distinct())
+    return (a.join(names, ["state", "a_name"]).join(loc, ["state", "l_name"])
+            .select("address_id", "locality_id", F.col("distance").cast("int")))
 
 
 def assign_locality(addresses: DataFrame, postal: DataFrame, names: DataFrame) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from polytab.session import new_output_dir
 
 
 def write_table(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet to a fresh folder; returns its path."""
+    """Write ``df`` as Parquet to a fresh folder; returns its path.
+
+    Rows of a partition are first brought together, large ones in several tasks, so that files stay few.
+    """
     path = new_output_dir(spark, label)
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
