@@ -9,6 +9,7 @@ The tables of the catalog are:
 - ``csv_files``: raw CSV file texts
 - ``datasets``: the catalog of loaded datasets
 - ``records``: the unified table, one JSON row (or chunk) per record
+- ``dataset_loads``: successive complete loads of datasets with a key
 - ``term_bags``: multisets of terms
 - ``assertions``: stored check results
 - ``localities`` and ``addresses``: a typed city-code dataset and
