@@ -54,6 +54,16 @@ def screen(groups: DataFrame, filters: DataFrame) -> DataFrame:
             .applyInArrow(test, "key long"))
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``digest, text`` of the documents with these ids.
+
+    The digest is computed again from the text, so that only ids are sent to the documents. Ids are small enough to be
+    broadcast for far more documents than digests are; beyond that the texts are shuffled once.
+    """
+    found = docs.join(ids.toDF(id_col), id_col, "left_semi").select(normal_text(F.col(text_col)).alias("text"))
+    return found.select(F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+
+
 def deduplicate(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, keep_id, group_size, kept, text_sha256`` for every row of ``snapshot`` and ``batch``.
 
@@ -71,11 +81,9 @@ def deduplicate(snapshot: DataFrame, batch: DataFrame, id_col: str = "doc_id", t
     met = (incoming.join(possible, "key", "left_semi").select("digest", F.col("first_id").alias("new_id"))
            .join(published.select("digest", F.col("first_id").alias("old_id")), "digest"))
     met = stored(met, "digests-met")
-    text = normal_text(F.col(text_col))
-    new_text = batch.select(F.col(id_col).alias("new_id"), text.alias("new_text")).join(met, "new_id")
-    old_text = snapshot.select(F.col(id_col).alias("old_id"), text.alias("old_text")).join(met, "old_id")
-    same = (new_text.select("digest", "new_text").join(old_text.select("digest", "old_text"), "digest")
-            .where("new_text = old_text").select("digest", F.lit(True).alias("same")).distinct())
+    same = (_texts_of(batch, met.select("new_id"), id_col, text_col).withColumnRenamed("text", "new_text")
+            .join(_texts_of(snapshot, met.select("old_id"), id_col, text_col), "digest")
+            .where("new_text = text").select("digest", F.lit(True).alias("same")).distinct())
 
     groups = (published.select("digest", "first_id", "n", F.lit(0).alias("age"))
               .union(incoming.select("digest", "first_id", "n", F.lit(1).alias("age")))
