@@ -7,9 +7,10 @@ the large table is needed beyond a broadcastable mapping of ids).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polytab.functions.packed import row_array
 from polytab.operators.catalog import make_urn, with_catalog_columns
 from polytab.operators.graph import follow_to_root
 
@@ -96,3 +97,38 @@ def compatible_copies(datasets: DataFrame) -> DataFrame:
     selves = tt.join(t.select(F.col("dataset_id").alias("into_id"), F.col("urn").alias("source_urn")), "into_id") \
         .select("into_id", F.col("into_id").alias("member_id"), "new_urn", "source_urn")
     return selves.unionByName(copies)
+
+
+def with_origin_field(info: Column) -> Column:
+    """A resource descriptor with one more text field, ``origin``; one without fields stays as it is."""
+    def but(value: Column, key: str, new: Column) -> Column:
+        rest = F.map_filter(F.try_variant_get(value, "$", "map<string,variant>"), lambda k, v: k != key)
+        return F.to_variant_object(F.map_concat(rest, F.create_map(F.lit(key), new)))
+    v = F.try_parse_json(info)
+    fields = F.try_variant_get(v, "$.schema.fields", "array<variant>")
+    added = F.concat(fields, F.array(F.parse_json(F.lit('{"name": "origin", "type": "string"}')))).cast("variant")
+    schema = F.try_variant_get(v, "$.schema", "variant")
+    return F.when(fields.isNull(), info).otherwise(F.to_json(but(v, "schema", but(schema, "fields", added))))
+
+
+def copied_rows(copies: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Rows of merged datasets as ``source, part_id, row_no, j``, with the URN they come from after their last field.
+
+    ``copies`` holds records with ``into_id, new_urn, source_urn``. Each part of each member becomes a part of its own,
+    the target's first. Chunks of rows, and records that are no JSON array, are copied unchanged.
+    """
+    w = Window.partitionBy("new_urn").orderBy(F.col("dataset_id") != F.col("into_id"), "dataset_id", "part_id")
+    parts = copies.select("new_urn", "into_id", "dataset_id", "part_id").distinct() \
+        .select("new_urn", "dataset_id", "part_id", F.row_number().over(w).alias("_part"))
+    width = with_catalog_columns(datasets).where(F.col("jtd") == "tab-1apr").select(
+        F.col("dataset_id").alias("into_id"), F.size("field_names").alias("_width"))
+    row, size = row_array(F.col("j")), F.size(row_array(F.col("j")))
+    origin = F.to_json(F.array("source_urn"))
+    # the text is extended rather than written anew, so that numbers keep their spelling
+    short = F.concat(F.regexp_replace("j", r"\s*\]\s*$", ""), F.when(size > 0, ",").otherwise(""),
+                     F.repeat(F.lit("null,"), F.col("_width") - size), F.substring(origin, 2, 1 << 30))
+    long = F.to_json(F.concat(F.slice(row, F.lit(1), F.col("_width")), F.array(F.col("source_urn").cast("variant"))))
+    return (copies.join(parts, ["new_urn", "dataset_id", "part_id"]).join(width, "into_id", "left")
+            .select(F.col("new_urn").alias("source"), F.col("_part").alias("part_id"), "row_no",
+                    F.when(row.isNull() | ~(F.col("_width") > 0) | F.col("_width").isNull(), F.col("j"))
+                    .when(size <= F.col("_width"), short).otherwise(long).alias("j")))

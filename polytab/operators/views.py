@@ -20,20 +20,22 @@ class DatasetSchema:
     types: list[str | None]
     columns: list[str]
     pk: list[str] | None
+    view: str
+
+
+def dataset_schemas(datasets: DataFrame) -> list[DatasetSchema]:
+    """Fetch the field lists of catalog entries to the driver (metadata only), by id; entries without one are left out."""
+    cat = with_catalog_columns(datasets).where(F.col("field_names").isNotNull())
+    rows = cat.select("dataset_id", "urn", F.col("field_names").alias("names"),
+                      F.transform("fields", lambda f: f["type"]).alias("types"),
+                      column_names(F.col("field_names")).alias("columns"), "pk",
+                      view_name(F.col("namespace"), F.col("name")).alias("view")).orderBy("dataset_id").collect()
+    return [DatasetSchema(**r.asDict()) for r in rows]
 
 
 def dataset_schema(spark: SparkSession, datasets: DataFrame, dataset_id: int) -> DatasetSchema | None:
-    """Fetch one catalog entry's field list to the driver (metadata only)."""
-    cat = with_catalog_columns(datasets.where(F.col("dataset_id") == dataset_id))
-    rows = (cat.select("dataset_id", "urn", "pk", F.col("field_names").alias("names"),
-                       F.transform("fields", lambda f: f["type"]).alias("types"),
-                       column_names(F.col("field_names")).alias("columns"))
-            .limit(1).collect())
-    if not rows or rows[0]["names"] is None:
-        return None
-    r = rows[0]
-    return DatasetSchema(r["dataset_id"], r["urn"], list(r["names"]), list(r["types"]),
-                         list(r["columns"]), r["pk"])
+    """The field list of one catalog entry."""
+    return next(iter(dataset_schemas(datasets.where(F.col("dataset_id") == dataset_id))), None)
 
 
 def parsed_rows(records: DataFrame, with_raw: bool = True) -> DataFrame:
@@ -72,15 +74,20 @@ def typed_view(spark: SparkSession, records: DataFrame, datasets: DataFrame, dat
     schema = dataset_schema(spark, datasets, dataset_id)
     if schema is None:
         raise ValueError(f"dataset {dataset_id} has no cached schema in the catalog")
-    rows = parsed_rows(records.where(F.col("dataset_id") == dataset_id))
-    out = rows.select(*[F.col(k) for k in keep], *typed_columns(schema))
+    out = _typed(records, schema, keep)
     if register:
-        out.createOrReplaceTempView(temp_view_name(spark, datasets, dataset_id))
+        out.createOrReplaceTempView(schema.view)
     return out
 
 
-def temp_view_name(spark: SparkSession, datasets: DataFrame, dataset_id: int) -> str:
-    """``vw_<ns>__<uname>`` of a catalog dataset."""
-    row = (datasets.where(F.col("dataset_id") == dataset_id)
-           .select(view_name(F.col("namespace"), F.col("name")).alias("v")).limit(1).collect())
-    return row[0]["v"]
+def _typed(records: DataFrame, schema: DatasetSchema, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    rows = parsed_rows(records.where(F.col("dataset_id") == schema.dataset_id))
+    return rows.select(*[F.col(k) for k in keep], *typed_columns(schema))
+
+
+def register_typed_views(records: DataFrame, datasets: DataFrame) -> list[str]:
+    """A typed temp view of each of ``datasets``; of those that share a name, the smallest id has it."""
+    schemas = dataset_schemas(datasets)
+    for schema in reversed(schemas):
+        _typed(records, schema).createOrReplaceTempView(schema.view)
+    return [s.view for s in schemas]

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytab.session import new_output_dir
+from polytab.sources.collection import Collection
+from polytab.tables import Tables
+
+
+def new_collection(t: Tables, label: str) -> Collection:
+    """The tables of a folder as a collection to load into; what is loaded goes to a fresh folder."""
+    return Collection(t.spark, new_output_dir(t.spark, label), t.datasets, t.records)
 
 
 def write_table(spark: SparkSession, df: DataFrame, label: str, partition_by: list[str] | None = None) -> str:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytab.operators import graph, merges, storage
-from polytab.operators.catalog import make_urn, view_name, with_catalog_columns
+from polytab.operators.catalog import view_name, with_catalog_columns
 from polytab.operators.columns import column_names
-from polytab.plans._io import write_and_read, write_table
+from polytab.plans._io import new_collection, write_and_read, write_table
 from polytab.tables import Tables
 
 ROW_LAYOUTS = ("tab-aoa", "tab-aoo")
@@ -172,11 +172,10 @@ def merge_to_new(spark: SparkSession, folder: str) -> DataFrame:
     members = merges.compatible_copies(t.datasets)
     copies = t.records.join(members.withColumnRenamed("member_id", "dataset_id"), "dataset_id")
     out = copies.select("new_urn", "record_id", "source_urn")
-    stored = copies.select("new_urn", "record_id", "part_id", "row_no", "j", "source_urn")
-    write_table(spark, stored, "merged_copies")
-    new_catalog = (t.datasets.join(members.select(F.col("into_id").alias("dataset_id"), "new_urn").distinct(), "dataset_id")
-                   .select("new_urn", "namespace", F.concat("name", F.lit("_merged")).alias("name"), "jtd", "info"))
-    write_table(spark, new_catalog, "merged_catalog")
+    entries = t.datasets.join(members.select(F.col("into_id").alias("dataset_id"), "new_urn").distinct(), "dataset_id").select(
+        F.col("new_urn").alias("source"), "namespace", F.concat("name", F.lit("_merged")).alias("name"), "jtd",
+        merges.with_origin_field(F.col("info")).alias("info"))
+    new_collection(t, "merged").load(entries, merges.copied_rows(copies, t.datasets))
     return out
 
 
@@ -197,7 +196,3 @@ def records_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by(F.struct("record_id", "j"), F.struct("loaded_at", "record_id")).alias("k"))
     out = latest.select("dataset_id", "part_id", "row_no", "k.record_id", "k.j")
     return write_and_read(spark, out, "unified_dedup", ["dataset_id"])
-
-
-def urn_of(datasets: DataFrame) -> DataFrame:
-    return datasets.select("dataset_id", make_urn(F.col("namespace"), F.col("name")).alias("urn"))
