@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from polytab.plans._io import new_collection
 from polytab.session import new_output_dir
-from polytab.streaming.csv_folder_stream import run_folder_stream
-from polytab.streaming.load_monitor import run_load_monitor
+from polytab.streaming.csv_folder_stream import report_path, run_folder_stream
+from polytab.streaming.load_monitor import latest_totals, run_load_monitor
 from polytab.tables import Tables
 
 
@@ -18,15 +18,14 @@ def load_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     q = run_load_monitor(spark, folder, t.records.schema, f"{base}/result", f"{base}/checkpoint",
                          file_glob="records.parquet")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/result").select("dataset_id", "day", "n_records", "bytes")
+    return latest_totals(spark, f"{base}/result").select("dataset_id", "day", "n_records", "bytes")
 
 
 def csv_folder_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files of manifest folders loaded as they arrive; the report once all have arrived."""
     t = Tables(spark, folder)
-    base = new_output_dir(spark, "folder_stream")
-    q = run_folder_stream(spark, folder, t.csv_files.schema, t.manifest, f"{base}/out", f"{base}/checkpoint",
+    collection = new_collection(t, "folder_stream")
+    q = run_folder_stream(spark, folder, t.csv_files.schema, t.manifest, collection, f"{collection.path}/checkpoint",
                           file_glob="csv_files.parquet")
     q.awaitTermination()
-    report = spark.read.parquet(f"{base}/out/report")
-    return report.select("file_id", "urn", "n_cols", "n_rows", "status")
+    return spark.read.parquet(report_path(collection)).select("file_id", "urn", "n_cols", "n_rows", "status")

@@ -1,24 +1,27 @@
 """Continuous loading of CSV files as they land in manifest folders.
 
-Files arrive as rows of a ``csv_files`` stream. Each micro-batch runs the
-bare-folder load on its new files (those whose ``file_id`` was not loaded
-before) and writes its outputs to folders named by batch id, so a batch
-replayed after a restart overwrites its own output instead of adding to it.
+Files arrive as rows of a ``csv_files`` stream. Each micro-batch loads its new
+files (those without a report yet) into a collection. The load is named after
+the batch, so a batch that is replayed after a restart loads nothing twice.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from polytab.sources.collection import Collection
 from polytab.sources.folders import load_folder_files
 
 
 def run_folder_stream(spark: SparkSession, files_dir: str, files_schema, manifest: DataFrame,
-                      out_path: str, checkpoint_path: str, file_glob: str = "*",
+                      collection: Collection, checkpoint_path: str, file_glob: str = "*",
                       max_files_per_trigger: int | None = None):
-    """Load the CSV-file rows arriving in ``files_dir`` (files matching ``file_glob``)."""
+    """Load the CSV-file rows arriving in ``files_dir`` (files matching ``file_glob``).
+
+    Reports of the files are added to the table :func:`report_path` names.
+    """
     stream = spark.readStream.schema(files_schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -27,14 +30,18 @@ def run_folder_stream(spark: SparkSession, files_dir: str, files_schema, manifes
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(["file_id"])
         try:
-            seen = spark.read.parquet(f"{out_path}/report").where(F.col("batch_id") != batch_id).select("file_id")
-            fresh = fresh.join(seen, "file_id", "left_anti")
-        except AnalysisException:
-            pass  # no batch has written a report yet
+            fresh = fresh.join(batch.sparkSession.read.parquet(report_path(collection)).select("file_id"), "file_id", "left_anti")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise  # otherwise no batch has written a report yet
         report, catalog, rows = load_folder_files(fresh, manifest)
-        rows.write.mode("overwrite").parquet(f"{out_path}/records/batch_id={batch_id}")
-        catalog.write.mode("overwrite").parquet(f"{out_path}/catalog/batch_id={batch_id}")
-        report.write.mode("overwrite").parquet(f"{out_path}/report/batch_id={batch_id}")
+        collection.load(catalog, rows, load_id=f"{checkpoint_path}#{batch_id}")
+        report.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(report_path(collection))
 
     return (files.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_path)
             .trigger(availableNow=True).start())
+
+
+def report_path(collection: Collection) -> str:
+    """Where the stream's load report is: one row per file."""
+    return f"{collection.path}/report"

@@ -22,16 +22,24 @@ def run_load_monitor(spark: SparkSession, records_dir: str, schema, result_path:
     """Start the monitor over the record files in ``records_dir`` matching ``file_glob``.
 
     The aggregate is kept in the streaming state (checkpointed); each
-    micro-batch overwrites the result table with the updated totals, keyed
-    by batch id so a replayed batch writes the same table again.
+    micro-batch adds the updated totals to the result table under its batch
+    id. Readers take them with :func:`latest_totals`, also during a write.
     """
     stream = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).parquet(records_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        # one small file, so that the totals of a batch appear all at once
+        batch.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("append").parquet(result_path)
 
     writer = (daily_loads(stream).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_path))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def latest_totals(spark: SparkSession, result_path: str) -> DataFrame:
+    """The totals of the newest batch; a batch written twice by a restart counts once."""
+    totals = spark.read.parquet(result_path)
+    newest = totals.agg(F.max("batch_id")).first()[0]
+    return totals.where(F.col("batch_id") == newest).drop("batch_id").distinct()
