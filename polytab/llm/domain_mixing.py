@@ -2,14 +2,16 @@
 
 A classifier fitted to labelled documents gives each document a probability for every domain. Each document then
 gets a nonnegative rate, the number of times it is to be used on average, so that the expected tokens of each domain
-meet the targets. The rates solve a least-squares problem by projected gradient steps. A step only needs one sum per
-domain over all documents, and a document's rate follows from its own probabilities and the past steps.
+meet the targets. Of all such rates the ones closest to 1 are taken. They follow from a document's probabilities and one
+weight per domain, which Newton's method finds. A step only needs a few sums over all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -22,8 +24,11 @@ from polytab.llm.text import stored, words_of
 #: Labelled documents that the classifier is fitted to, at most.
 SAMPLE_ROWS = 10_000
 N_FEATURES = 1 << 14
-#: Steps end once they change each domain by less than this part of its target.
-TOLERANCE = 0.002
+#: Rates are found once each domain is within this part of its target.
+TOLERANCE = 0.001
+#: How a domain's squared relative misfit is weighed against the squared change of rates: 1 to this. The second, nearly
+#: exact, tells whether any rates meet the targets; the first gives the compromise if none do.
+SLACKS = (1e-2, 1e-10)
 
 
 def _tokens(text: Column) -> Column:
@@ -57,29 +62,71 @@ def domain_shares(docs: DataFrame, model: PipelineModel, n_domains: int, id_col:
                                           for i in range(n_domains)]))
 
 
+def domain_weights(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]],
+                   targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights ``w`` for which the rates ``max(0, 1 + p @ w)`` meet the targets, and the parts that they lead to.
+
+    ``measure(w)`` gives means over all tokens: half the squared rate, the domains' parts, and the products ``p_i * p_j``
+    of documents with a positive rate. Steps are halved until they bring the weights closer to the solution.
+    """
+    weights = np.zeros(len(targets))
+    state = measure(weights)
+    scale = np.where(targets > 0, targets, np.where(state[1] > 0, state[1], 1.0))
+    compromise = None
+    for slack in SLACKS:
+        give = slack * scale ** 2
+
+        def height(w: np.ndarray, half_square: float) -> float:
+            return half_square - targets @ w + give @ w ** 2 / 2
+
+        while True:
+            _, parts, products = state
+            if np.all(np.abs(parts - targets) <= TOLERANCE * scale):
+                return weights, parts
+            slope = parts - targets + give * weights
+            if np.all(np.abs(slope) <= TOLERANCE * scale / 10):
+                break
+            step = -np.linalg.solve(products + np.diag(give), slope)
+            here, part = height(weights, state[0]), 1.0
+            while part > 1e-6:
+                state = measure(weights + part * step)
+                if height(weights + part * step, state[0]) <= here + 1e-4 * part * (slope @ step):
+                    break
+                part /= 2
+            else:
+                break
+            weights = weights + part * step
+        compromise = compromise or (weights, parts)
+    return compromise
+
+
 def solve_rates(shares: DataFrame, targets: list[float]) -> tuple[Column, list[float]]:
     """Rate of each row, as a column over ``p0, p1, ...``, and the domains' shares of all tokens that it leads to.
 
-    Rates start at 1. The misfit of each domain counts relative to its size or target, whichever is larger. That makes
-    a step of 1 safe, and nearly exact where the classifier is sure. A domain that hardly any document belongs to
-    can't be met by any rates; steps then end as soon as they no longer help.
+    Each domain ends within ``TOLERANCE`` of its target. Only if no rates can do that, as when hardly any document
+    belongs to a wanted domain, are the rates a compromise between the targets and using each document once.
     """
     n = len(targets)
     total = shares.agg(F.sum("n_tokens")).first()[0]
     if not total:
         return F.lit(1.0), [0.0] * n
-
-    def reached(rate: Column) -> list[float]:
-        return list(shares.agg(*[F.sum(F.col("n_tokens") * rate * F.col(f"p{k}")) / total for k in range(n)]).first())
-
-    rate = F.lit(1.0)
-    size = now = reached(rate)
-    while True:
-        push = [(t - x) / max(t, s) if t or s else 0.0 for t, x, s in zip(targets, now, size)]
-        rate = F.greatest(F.lit(0.0), rate + reduce(Column.__add__, [F.col(f"p{k}") * push[k] for k in range(n)]))
-        before, now = now, reached(rate)
-        if all(abs(a - b) <= TOLERANCE * max(t, s) for a, b, t, s in zip(before, now, targets, size)):
-            return rate, now
+    pairs = [(i, j) for i in range(n) for j in range(n)]
+
+    def rate_of(weights: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), reduce(Column.__add__, [F.col(f"p{k}") * float(w) for k, w in enumerate(weights)],
+                                             F.lit(1.0)))
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = shares.withColumn("rate", rate_of(weights)).agg(
+            F.sum(F.col("n_tokens") * F.col("rate") * F.col("rate") / 2),
+            *[F.sum(F.col("n_tokens") * F.col("rate") * F.col(f"p{k}")) for k in range(n)],
+            *[F.sum(used * F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs]).first()
+        means = np.array(sums, float) / total
+        return means[0], means[1:n + 1], means[n + 1:].reshape(n, n)
+
+    weights, parts = domain_weights(measure, np.array(targets, float))
+    return rate_of(weights), parts.tolist()
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",

@@ -249,6 +249,20 @@ def test_mixture_meets_targets(spark):
     assert domain_mixing.mix_to_targets(docs, labelled.limit(0), {"good": 0.9, "poor": 0.1}).where("rate != 1").count() == 0
 
 
+def test_rates_meet_targets_of_rare_domains(spark):
+    rng, table, targets = np.random.default_rng(3), [], [0.97, 0.02, 0.01]
+    for i in range(2000):
+        p = np.exp(rng.normal(size=3) + 4 * np.eye(3)[rng.choice(3, p=[0.7, 0.2, 0.1])])
+        table.append((100 + i % 50, *map(float, p / p.sum())))
+    shares = spark.createDataFrame(table, "n_tokens long, p0 double, p1 double, p2 double")
+    rate, parts = domain_mixing.solve_rates(shares, targets)
+    got = shares.withColumn("rate", rate).agg(*[F.sum(F.expr(f"n_tokens * rate * p{k}")) / F.sum("n_tokens")
+                                                for k in range(3)], F.min("rate")).first()
+    assert np.allclose(got[:3], targets, rtol=0.002) and np.allclose(parts, targets, rtol=0.002) and got[3] >= 0
+    _, parts = domain_mixing.solve_rates(shares.withColumn("p2", F.lit(0.0)), targets)
+    assert parts[2] == 0 and abs(parts[1] - 0.02) < 0.002
+
+
 def test_secret_scan(spark):
     """Made-up credentials and look-alikes."""
     def value(i):
