@@ -12,8 +12,10 @@ import html as html_text
 import json
 import re
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,18 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
         "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 ASIDE_TAGS = frozenset("head nav header footer aside form menu dialog button select".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|menu|nav(?:bar|igation)?|"
+ASIDE_WORDS = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|sidebar|menu|nav(?:bar|igation)?|"
     r"breadcrumbs?|header|footer|masthead|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|share|social|"
-    r"related|recommended|comments?|replies|respond|discussion|disqus|widget|login|search|complementary|contentinfo)"
-    r"(?:$|[\s_-])", re.I)
+    r"related|recommended|comments?|replies|respond|discussion|disqus|widgets?|login|search|complementary|contentinfo)")
+#: A whole class name, id or role. Names such as ``has-sidebar`` or ``comments-open`` tell of a layout or state instead.
+ASIDE_NAME = re.compile(
+    r"(?:(?:top|bottom|left|right|main|primary|secondary|site|global|mobile|sticky)[_-]+)*" + ASIDE_WORDS
+    + r"(?:[_-]+(?:" + ASIDE_WORDS + r"|box|block|bar|area|wrap|wrapper|container|section|list|links|buttons?|form|slot|unit|"
+    r"posts|articles|items|\d+))*", re.I)
 MAIN_TAGS = ("article", "main")
+#: Starts the digest of several fixed texts; no text of a page starts with a line feed.
+DIGEST = "\n"
 #: Elements that are themselves a block of text, too small to hold an article.
 BLOCK_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd td th tr pre blockquote figure".split())
 
@@ -61,26 +69,20 @@ class Node:
 
 
 def parse(page: str) -> Node:
-    """Tree of a page's block elements. Runs of text between block tags are ``#text`` nodes; menus, adverts and other
-    parts beside the article keep their element but no content."""
+    """Tree of a page's block elements. Runs of text between block tags are ``#text`` nodes."""
     root = Node("")
-    path, tags, skipped, run = [root], [""], 0, []
+    path, tags, run = [root], [""], []
 
     def end_run():
         if run:
             text = " ".join(html_text.unescape("".join(run)).split())
             run.clear()
-            if text and not skipped:
-                node = Node("#text", len(text), text)
-                path[-1].children.append(node)
+            if text:
+                path[-1].children.append(Node("#text", len(text), text))
 
     def close(n):
-        nonlocal skipped
         end_run()
-        while len(path) > n:
-            tags.pop()
-            if path.pop().mark == "aside":
-                skipped -= 1
+        del tags[n:], path[n:]
 
     for token in TOKEN.finditer(page):
         tag = token[3]
@@ -110,24 +112,35 @@ def parse(page: str) -> Node:
         end_run()
         names = " ".join(m.strip("\"'") for m in NAMES.findall(token[4] or ""))
         node = Node(f"{tag}.{names}" if names else tag)
-        if tag in ASIDE_TAGS or (tag not in ("html", "body") and names and ASIDE_NAMES.search(names)):
-            node.mark = "aside"
-            skipped += 1
-        if skipped <= 1 and (skipped == 0 or node.mark):
-            path[-1].children.append(node)
+        path[-1].children.append(node)
         path.append(node)
         tags.append(tag)
     close(1)
     return root
 
 
-def align(a: Node, b: Node) -> Node:
-    """The wrapper that fits whatever either of two wrappers (or pages) of one element fits."""
-    both = Node(a.label, a.chars + b.chars, a.fixed if a.fixed == b.fixed else None, "".join(sorted({*a.mark, *b.mark})))
+@lru_cache(1 << 16)
+def is_aside(label: str) -> bool:
+    """Whether an element looks like a menu, an advert or another part beside the article."""
+    tag, _, names = label.partition(".")
+    return tag not in (*MAIN_TAGS, "html", "body") and (tag in ASIDE_TAGS
+                                                        or any(map(ASIDE_NAME.fullmatch, names.split())))
+
+
+def align(a: Node, b: Node, in_turn: bool = False) -> Node:
+    """The wrapper that fits whatever either of two wrappers (or pages) of one element fits.
+
+    Elements that follow each other ``in_turn`` keep a digest of their fixed texts, so that a menu whose entries are the
+    same on all pages counts as fixed.
+    """
+    fixed = a.fixed if a.fixed == b.fixed else None
+    if in_turn and a.fixed is not None and b.fixed is not None:
+        fixed = DIGEST + xxhash.xxh64_hexdigest(f"{a.fixed}\n{b.fixed}")
+    both = Node(a.label, a.chars + b.chars, fixed, "".join(sorted({*a.mark, *b.mark})))
     matcher = SequenceMatcher(None, [c.label for c in a.children], [c.label for c in b.children], autojunk=False)
     for kind, i, j, k, m in matcher.get_opcodes():
         if kind == "equal":
-            both.children += map(align, a.children[i:j], b.children[k:m])
+            both.children += [align(x, y, in_turn) for x, y in zip(a.children[i:j], b.children[k:m])]
         else:
             for child in a.children[i:j] + b.children[k:m]:
                 child.mark = "".join(sorted({*child.mark, "?"}))
@@ -140,7 +153,7 @@ def fold(node: Node) -> Node:
     children: list[Node] = []
     for child in node.children:
         if children and children[-1].label == child.label:
-            children[-1] = align(children[-1], child)
+            children[-1] = align(children[-1], child, in_turn=True)
             children[-1].mark = "".join(sorted({*children[-1].mark, "+"}))
         else:
             children.append(child)
@@ -158,7 +171,7 @@ def as_wrapper(page: Node) -> Node:
 def expression(node: Node) -> str:
     """The wrapper as a regular expression: ``?`` for optional, ``+`` for repeated, ``*`` for both."""
     sign = {"+?": "*"}.get(node.mark, node.mark)
-    body = (node.fixed if node.fixed is not None else "#TEXT") if node.label == "#text" else (
+    body = (node.fixed if node.fixed is not None and not node.fixed.startswith(DIGEST) else "#TEXT") if node.label == "#text" else (
         f"<{node.label}>" + "".join(map(expression, node.children)) + "</>")
     return f"({body}){sign}" if sign else body
 
@@ -169,6 +182,48 @@ def _own_chars(node: Node) -> int:
     return sum(map(_own_chars, node.children))
 
 
+def text_way(wrapper: Node) -> list[str]:
+    """Labels of the elements, from the root down, that each hold most of the host's own text.
+
+    They aren't asides, whatever their names. On a host with a single page, all text is its own.
+    """
+    chars = _own_chars if _own_chars(wrapper) else _all_chars
+    half, way, node = chars(wrapper) / 2, [], wrapper
+    while inner := [c for c in node.children if c.label != "#text" and chars(c) > half]:
+        node = inner[0]
+        way.append(node.label)
+    return way
+
+
+def without_asides(node: Node, way: list[str]) -> Node:
+    """A copy of a page or wrapper without its asides; elements on ``way`` stay."""
+    copy = Node(node.label, node.chars, node.fixed, node.mark)
+    for child in node.children:
+        on_way = bool(way) and child.label == way[0]
+        if on_way or not is_aside(child.label):
+            copy.children.append(without_asides(child, way[1:] if on_way else []))
+    return copy
+
+
+def _articles(node: Node) -> list[Node]:
+    """The outermost ``article`` and ``main`` elements."""
+    if node.label.split(".")[0] in MAIN_TAGS:
+        return [node]
+    return [found for child in node.children for found in _articles(child)]
+
+
+def content_of(page: Node, way: list[str]) -> Node:
+    """A page or wrapper without asides. If all its articles are in what looks like asides, and hold more text than the
+    rest, that is where the content is."""
+    content = without_asides(page, way)
+    if not _articles(content):
+        hidden = Node("")
+        hidden.children = [without_asides(a, []) for a in _articles(page)]
+        if _all_chars(hidden) > _all_chars(content):
+            return hidden
+    return content
+
+
 def main_place(wrapper: Node) -> list[str]:
     """Labels from the root to the element with the host's own text.
 
@@ -200,8 +255,9 @@ def _all_chars(node: Node) -> int:
     return node.chars + sum(map(_all_chars, node.children))
 
 
-def read_text(page: Node, place: list[str]) -> str:
+def read_text(page: Node, way: list[str], place: list[str]) -> str:
     """Text blocks of a page at a wrapper's place, or of all its articles or its whole body if it lacks the place."""
+    page = content_of(page, way)
     found = [page]
     for label in place:
         found = [c for node in found for c in node.children if c.label == label]
@@ -250,7 +306,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     ``text`` holds the article's blocks in page order, joined by two line feeds, with character references decoded
     and white space inside a block as single spaces. Menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and comments are left out. A null or empty page, or one without an article text, gives an empty
+    scripts, styles and comments are left out, unless most of the host's own text lies in them. A null or empty page, or one without an article text, gives an empty
     text. A page without a host shares a wrapper with the others of that kind.
     """
     rows = pages.select(F.col(id_col), F.col(url_col), url_parts(F.col(url_col))[0].alias("host"),
@@ -258,19 +314,23 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
 
     def places(batches):
         for batch in batches:
-            found = [main_place(Node.load(json.loads(w))) for w in batch["wrapper"].to_pylist()]
-            yield pa.record_batch({"wrapper_host": batch["host"], "place": pa.array(found, pa.list_(pa.string()))})
+            wrappers = [Node.load(json.loads(w)) for w in batch["wrapper"].to_pylist()]
+            ways = [text_way(w) for w in wrappers]
+            found = [main_place(content_of(w, way)) for w, way in zip(wrappers, ways)]
+            labels = pa.list_(pa.string())
+            yield pa.record_batch({"wrapper_host": batch["host"], "way": pa.array(ways, labels),
+                                   "place": pa.array(found, labels)})
 
     def read(batches):
         for batch in batches:
-            texts = [read_text(parse(page), place)
-                     for page, place in zip(batch["html"].to_pylist(), batch["place"].to_pylist())]
+            texts = [read_text(parse(page), way, place) for page, way, place in
+                     zip(*(batch[c].to_pylist() for c in ("html", "way", "place")))]
             yield pa.record_batch({id_col: batch[id_col], url_col: batch[url_col], "text": pa.array(texts, pa.string())})
 
-    found = stored(infer_wrappers(rows.where("html != ''")).mapInArrow(places, "wrapper_host string, place array<string>"),
-                   "page-wrappers")
+    found = stored(infer_wrappers(rows.where("html != ''")).mapInArrow(
+        places, "wrapper_host string, way array<string>, place array<string>"), "page-wrappers")
     placed = rows.join(found, F.col("host") == F.col("wrapper_host"), "left").select(
-        id_col, url_col, "html", F.coalesce("place", F.array().cast("array<string>")).alias("place"))
+        id_col, url_col, "html", *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("way", "place")])
     types = {f.name: f.dataType.simpleString() for f in placed.schema}
     return (placed.mapInArrow(read, f"`{id_col}` {types[id_col]}, `{url_col}` {types[url_col]}, text string")
             .withColumn("n_chars", F.length("text").cast("long")))

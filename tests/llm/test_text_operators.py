@@ -195,6 +195,28 @@ def test_page_texts(spark):
     assert sorted((r.page_id, r.text) for r in got.collect()) == want
 
 
+def host_texts(*pages):
+    """Texts of made-up pages of one host."""
+    wrapper = None
+    for page in pages:
+        new = html_wrappers.as_wrapper(html_wrappers.parse(page))
+        wrapper = html_wrappers.align(wrapper, new) if wrapper else new
+    way = html_wrappers.text_way(wrapper)
+    place = html_wrappers.main_place(html_wrappers.content_of(wrapper, way))
+    return [html_wrappers.read_text(html_wrappers.parse(page), way, place) for page in pages]
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content has-sidebar">', "</div>"), ('<article class="post comments-open">', "</article>"),
+    ('<div class="widget"><article>', "</article></div>"), ('<form id="search">', "</form>"), ("<main id=header>", "</main>")])
+def test_layout_names_keep_the_article(start, end):
+    menu = '<ul class="top-menu">' + "<li>Some page</li><li>Other page</li>" * 9 + "</ul>"
+    pages = [f"<body>{menu}{start}<p>Story {w}</p><p>about {w} and more</p>{end}<div class=sidebar>Buy {w}</div></body>"
+             for w in ("stone", "river", "cloud")]
+    want = [f"Story {w}\n\nabout {w} and more" for w in ("stone", "river", "cloud")]
+    assert host_texts(*pages) == want and host_texts(pages[1].replace(menu, "")) == want[1:2]
+
+
 def test_url_rules(spark):
     urls = {"http://Example.com/en/1": "example.com/en/", "https://www.example.com/en/?x": "www.example.com/en/",
             "http://a.b.net/es/": "net/es/", "http://net/fr/x#y": "net/fr/", "http://example.com/fr/": "com/",
