@@ -224,28 +224,19 @@ def content_of(page: Node, way: list[str]) -> Node:
     return content
 
 
-def main_place(wrapper: Node) -> list[str]:
-    """Labels from the root to the element with the host's own text.
+def main_place(content: Node) -> list[str]:
+    """Labels from the root to the lowest element with all of the host's own text, in a wrapper without asides.
 
-    That is the ``article`` or ``main`` element with most text. Without one, the way leads down from the root as long
-    as one element holds over half of the text in slots.
+    Text that only some pages have is their own, too.
     """
-    best: tuple[int, list[str]] = (0, [])
-
-    def visit(node: Node, path: list[str]) -> None:
-        nonlocal best
-        for child in node.children:
-            if child.label.split(".")[0] in MAIN_TAGS:
-                best = max(best, (1 + sum(map(_all_chars, child.children)), [*path, child.label]))
-            else:
-                visit(child, [*path, child.label])
-
-    visit(wrapper, [])
-    if best[0]:
-        return best[1]
-    place, node = [], wrapper
-    while inner := [c for c in node.children if c.label != "#text" and 2 * _own_chars(c) > max(_own_chars(node), 1)
-                    and c.label.split(".")[0] not in BLOCK_TAGS and "+" not in c.mark]:
+    def own(node: Node) -> int:
+        if "?" in node.mark:
+            return _all_chars(node)
+        return sum(map(own, node.children)) if node.label != "#text" else _own_chars(node)
+
+    place, node = [], content
+    while inner := [c for c in node.children if c.label != "#text" and 0 < own(node) == own(c)
+                    and c.label.split(".")[0] not in BLOCK_TAGS and not c.mark]:
         node = inner[0]
         place.append(node.label)
     return place
@@ -256,14 +247,13 @@ def _all_chars(node: Node) -> int:
 
 
 def read_text(page: Node, way: list[str], place: list[str]) -> str:
-    """Text blocks of a page at a wrapper's place, or of all its articles or its whole body if it lacks the place."""
+    """Text blocks of all articles of a page. Without any, those at the wrapper's place, or of the whole page if it lacks
+    the place."""
     page = content_of(page, way)
     found = [page]
     for label in place:
         found = [c for node in found for c in node.children if c.label == label]
-    if not found:
-        found = [n for n in _descend(page) if n.label.split(".")[0] in MAIN_TAGS] or [page]
-    return "\n\n".join(n.fixed for top in found for n in _descend(top) if n.label == "#text")
+    return "\n\n".join(n.fixed for top in _articles(page) or found or [page] for n in _descend(top) if n.label == "#text")
 
 
 def _descend(node: Node):

@@ -217,6 +217,18 @@ def test_layout_names_keep_the_article(start, end):
     assert host_texts(*pages) == want and host_texts(pages[1].replace(menu, "")) == want[1:2]
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div id=a><div class=title>{0}</div><div class=lead>{0} lead</div><div class=body>{0} and much more text</div></div>"
+     "<div class=imprint>Always the same</div>", "{0}\n\n{0} lead\n\n{0} and much more text"),
+    ('<article class="first">{0} and much more text</article><article class="second">{0} two</article>',
+     "{0} and much more text\n\n{0} two")])
+def test_all_parts_of_an_article_are_read(page, want):
+    names = ["stone", "river", "cloud"]
+    assert host_texts(*map(page.format, names)) == [*map(want.format, names)]
+    odd = "<div id=a><div class=note>Only here</div><div class=body>x</div></div>"
+    assert host_texts(*map(page.format, names), odd)[-1] == "Only here\n\nx"
+
+
 def test_url_rules(spark):
     urls = {"http://Example.com/en/1": "example.com/en/", "https://www.example.com/en/?x": "www.example.com/en/",
             "http://a.b.net/es/": "net/es/", "http://net/fr/x#y": "net/fr/", "http://example.com/fr/": "com/",
