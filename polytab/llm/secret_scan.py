@@ -25,7 +25,10 @@ MEASURES = ["length", "changes", "digits", "covered"]
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """``id, path, word_no, candidate, context``, one row per candidate; ``word_no`` counts words from 0."""
+    """``id, path, word_no, run_no, candidate, context``, one row per candidate.
+
+    ``word_no`` counts words from 0, and ``run_no`` the candidates of one word.
+    """
     def is_candidate(word):
         return (F.length(word) >= MIN_CHARS) & word.rlike(r"[0-9]") & word.rlike(CANDIDATE)
 
@@ -40,8 +43,9 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
         F.transform(F.slice("words", F.col("word_no") + 2, F.lit(WORDS_AFTER)), lambda w: F.concat(F.lit("after:"), w)))
     return (found.select("id", "path", "word_no", F.get("words", F.col("word_no")).alias("word"),
                          F.transform(around, lambda w: F.lower(w)).alias("context"))
-            .select("id", "path", "word_no", F.regexp_extract("word", CANDIDATE, 0).alias("candidate"), "context")
-            .where(F.col("candidate").rlike("[0-9]")))
+            .select("id", "path", "word_no", F.posexplode(F.filter(
+                F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)), lambda run: run.rlike("[0-9]")))
+                .alias("run_no", "candidate"), "context"))
 
 
 def _measured(found: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def train(findings: DataFrame, dictionary: DataFrame, text_col: str = "text", pa
 
 def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """``id_col, word_no, candidate, score, is_secret`` for every candidate in every text.
+    """``id_col, word_no, run_no, candidate, score, is_secret`` for every candidate in every text.
 
     ``score`` is the forest's probability that the candidate is a secret, and ``is_secret`` tells whether it is at
     least one half. False positives stay in the result, so that they can be reviewed. Null and empty texts have no
@@ -88,5 +92,6 @@ def scan_secrets(docs: DataFrame, model: PipelineModel, dictionary: DataFrame, i
     found = stored(find_candidates(docs, id_col, text_col, path_col), "secret-candidates")
     measured = _measured(found, dictionary)
     score = vector_to_array("probability")[1]
-    return (model.transform(measured).select(F.col("id").alias(id_col), "word_no", "candidate", score.alias("score"))
+    return (model.transform(measured).select(F.col("id").alias(id_col), "word_no", "run_no", "candidate",
+                                              score.alias("score"))
             .withColumn("is_secret", F.col("score") >= 0.5))

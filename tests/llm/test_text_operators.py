@@ -313,3 +313,12 @@ def test_secret_scan(spark):
                                  "doc_id long, text string, source string, is_secret int")
     got = {r.doc_id: r.is_secret for r in secret_scan.scan_secrets(docs, model, dictionary).collect()}
     assert len(got) == 100 and sum(got[i] == bool(r[2]) for i, r in enumerate(table[300:])) >= 95
+
+
+def test_all_secrets_of_one_word_are_found(spark):
+    """Made-up credentials in compact JSON."""
+    text = 'x {"aws_secret_access_key":"made1up2secret3value4","token":"another5made6up7value"} y'
+    df = spark.createDataFrame([(1, text, "a.json")], "doc_id long, text string, source string")
+    got = secret_scan.find_candidates(df, "doc_id", "text", "source").orderBy("run_no").collect()
+    assert [(r.word_no, r.run_no, r.candidate) for r in got] == [(1, 0, "made1up2secret3value4"),
+                                                                 (1, 1, "another5made6up7value")]
