@@ -15,42 +15,29 @@ TRUSTED_RATE = 0.01
 REJECTED_RATE = 0.5
 
 
-#: Low bits of a sorted key that hold a window's position in its text; the high bits come from its hash.
-POSITION_BITS = 28
-
-
 def _with_repeated_words(docs: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: how many of ``words`` lie in a 3-word window that the text holds at least twice.
 
-    Window hashes are sorted together with their positions as one long each, so equal windows become neighbours. A
-    repeated window covers three words, or as many as lie before the next repeated window. Each step is a column of
-    its own: it is then computed once per row, and the sort works on plain longs.
+    Window hashes are sorted together with their positions, so equal windows become neighbours. A repeated window covers
+    three words, or as many as lie before the next repeated window. Each step is a column of its own: it is then
+    computed once per row.
     """
-    position = (1 << POSITION_BITS) - 1
-
     def is_repeated(key, i):
-        at = key.bitwiseAND(position)
-
         def same(other):
-            return ((F.shiftright(other, POSITION_BITS) == F.shiftright(key, POSITION_BITS))
-                    & (F.get("windows", other.bitwiseAND(position).cast("int")) == F.get("windows", at.cast("int"))))
-        return F.coalesce(same(F.get("sorted", i - 1)), F.lit(False)) | F.coalesce(same(F.get("sorted", i + 1)),
-                                                                                  F.lit(False))
+            return F.coalesce(other["hash"] == key["hash"], F.lit(False))
+        return same(F.get("sorted", i - 1)) | same(F.get("sorted", i + 1))
 
     def reach(at, i):
         return F.least(F.lit(3), F.coalesce(F.get("repeated", i + 1) - at, F.lit(3)))
 
     starts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
     return (docs
-            .withColumn("windows", F.transform(starts, lambda w, i: F.xxhash64(w, F.get("words", i + 1),
-                                                                               F.get("words", i + 2))))
-            .withColumn("sorted", F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(~position)
-                                                           .bitwiseOR(i.cast("long")))))
-            .withColumn("repeated", F.sort_array(F.transform(F.filter("sorted", is_repeated),
-                                                             lambda key: key.bitwiseAND(position))))
+            .withColumn("sorted", F.sort_array(F.transform(starts, lambda w, i: F.struct(
+                F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2)).alias("hash"), i.alias("at")))))
+            .withColumn("repeated", F.sort_array(F.transform(F.filter("sorted", is_repeated), lambda key: key["at"])))
             .withColumn("n_repeat_words", F.aggregate(F.transform("repeated", reach), F.lit(0).cast("long"),
                                                       lambda total, n: total + n))
-            .drop("windows", "sorted", "repeated"))
+            .drop("sorted", "repeated"))
 
 
 def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -139,6 +139,13 @@ def test_quality_measures(docs, no_docs, rows):
     assert host_quality.apply_quality_rules(no_docs).count() == 0
 
 
+def test_repeated_windows_with_another_of_a_similar_hash_between(spark):
+    """The hashes of ``a b c334428`` and ``a b c401612`` share their 36 high bits."""
+    df = spark.createDataFrame([(1, "a b c334428 x a b c401612 y a b c334428", "h")],
+                               "doc_id long, text string, source string")
+    assert host_quality.text_measures(df).first().n_repeat_words == 6
+
+
 def test_host_verdicts(spark):
     rng = random.Random(1)
     good, junk = [words(rng, 80) for _ in range(30)], ["#$% " + " #% ".join(words(rng, 80).split()) for _ in range(30)]
