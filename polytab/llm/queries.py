@@ -7,14 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from polytab.llm import (domain_mixing, exact_dedup, host_quality, html_wrappers, piece_sampling, repeated_passages,
-                         simhash_pivots, toxicity, url_filter)
+from polytab.llm import (domain_mixing, exact_dedup, host_quality, html_wrappers, phrase_trees, piece_sampling,
+                         repeated_passages, simhash_pivots, source_divergence, token_files, toxicity, url_filter)
+from polytab.session import new_output_dir
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
              ("net/fr/", "block")]
 #: Wanted part of the tokens for each domain of documents.
 DOMAIN_TARGETS = {"good": 0.97, "poor": 0.02, "toxic": 0.01}
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +90,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the URL rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words belong together."""
+    return phrase_trees.mine_phrases(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source differs from the others of its language, and the terms that mark it."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"))
+
+
+def tokens_in_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back from the files they were written to."""
+    path = new_output_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], BYTE_MODEL))
+    return token_files.with_checksums(token_files.read_tokens(spark, path))
