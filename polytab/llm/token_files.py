@@ -9,13 +9,13 @@ doesn't touch the tokens, and reading some texts touches only the pages that hol
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,44 +24,82 @@ END_ID = 0
 #: Text bytes for each file.
 FILE_BYTES = 32 << 20
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 128 << 10
-#: Characters that a task encodes at a time.
-BLOCK_CHARS = 1 << 23
-#: White space with the word after it. No piece of a byte-level model continues from a word into a following space, so
-#: the ids of a text are those of its spans in a row, and each distinct span is encoded once.
-SPAN = re.compile(r"\s*\S+(?:[^\S ]\s*(?:\S+|\Z))*|\s+")
+#: Text bytes that a task encodes at a time.
+BLOCK_BYTES = 1 << 24
+#: Spans of text, and ids of spans, that a Python process remembers.
+KNOWN_SPANS, KNOWN_IDS = 3 << 18, 1 << 23
 WRITER = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
           "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size": str(PAGE_BYTES)}
 
 
-@lru_cache(2)
-def _tokenizer(model: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return Tokenizer.from_str(model)
+class Encoder:
+    """Ids of spans of text, encoded once and remembered. Span 0 has no ids, and span 1 only ``end_id``."""
 
+    def __init__(self, model: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        self.tokenizer, self.end_id = Tokenizer.from_str(model), end_id
+        self.forget()
 
-def token_lists(texts: list[str], model: str, end_id: int = END_ID) -> pa.ListArray:
-    """Ids of each text, with ``end_id`` behind them. ``model`` is the tokenizer's definition as JSON text."""
-    spans = [SPAN.findall(t) for t in texts]
-    coded = pa.array(chain.from_iterable([*s, None] for s in spans), pa.string()).dictionary_encode()
-    found = [e.ids for e in _tokenizer(model).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    found.append([end_id])
-    which = coded.indices.fill_null(len(found) - 1).to_numpy()
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter(chain.from_iterable(found), np.int32, sizes.sum())
-    ends = np.cumsum(sizes[which])
-    ids = flat[np.arange(ends[-1] if len(ends) else 0)
-               + np.repeat((np.cumsum(sizes) - sizes)[which] - ends + sizes[which], sizes[which])]
-    text_ends = ends[np.cumsum([len(s) + 1 for s in spans], dtype=np.int64) - 1]
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], text_ends]), pa.int32()), pa.array(ids))
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = array("i", [self.end_id]), array("q", [0, 1])
 
+    def add(self, spans: list[str]) -> range:
+        first = len(self.ends)
+        for encoding in self.tokenizer.encode_batch_fast(spans, add_special_tokens=False):
+            self.ids.extend(encoding.ids)
+            self.ends.append(len(self.ids))
+        return range(first, len(self.ends))
 
-def _blocks(texts: list[str]):
-    start, size = 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text)
-        if size >= BLOCK_CHARS or i == len(texts):
-            yield start, i
-            start, size = i, 0
+    def find(self, spans: list[str]) -> np.ndarray:
+        new = [s for s in spans if s not in self.numbers]
+        self.numbers.update(zip(new, self.add(new)))
+        return np.fromiter(map(self.numbers.__getitem__, spans), np.int64, len(spans))
+
+
+encoder = lru_cache(2)(Encoder)
+
+
+def token_lists(texts: pa.StringArray, model: str, end_id: int = END_ID) -> pa.ListArray:
+    """Ids of each text, with ``end_id`` behind them. ``model`` is the definition of a byte-level tokenizer as JSON text.
+
+    No piece of such a model continues from a word into a following space, so texts are cut before spaces and each span
+    is encoded once. Only between two white-space characters a cut could change the ids; such texts are encoded whole.
+    """
+    known = encoder(model, end_id)
+    if len(known.ends) > KNOWN_SPANS or len(known.ids) > KNOWN_IDS:
+        known.forget()
+    split = pc.split_pattern(texts, " ")
+    sizes = split.value_lengths().to_numpy().astype(np.int64)
+    firsts = np.cumsum(sizes) - sizes
+    coded = split.flatten().dictionary_encode()
+    codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    spans = known.find([" " + w for w in words])[codes]
+    starting, which = np.unique(codes[firsts], return_inverse=True)
+    spans[firsts] = known.find([words[c] for c in starting])[which]
+
+    opens, closes = (np.array([not w or w[i].isspace() for w in words], bool)[codes] for i in (0, -1))
+    opens[firsts] = False
+    text_no = np.repeat(np.arange(len(texts)), sizes)
+    whole = np.unique(text_no[1:][closes[:-1] & opens[1:]])
+    if len(whole):
+        spans[np.isin(text_no, whole)] = 0
+        spans[firsts[whole]] = known.add(texts.take(pa.array(whole)).to_pylist())
+
+    spans = np.insert(spans, firsts + sizes, 1)
+    ends, ids = np.frombuffer(known.ends, np.int64), np.frombuffer(known.ids, np.int32)
+    span_sizes = np.diff(ends, prepend=0)[spans]
+    out = np.cumsum(span_sizes)
+    flat = ids[np.arange(out[-1] if len(out) else 0) + np.repeat(ends[spans] - out, span_sizes)]
+    text_ends = out[np.cumsum(sizes + 1) - 1]
+    return pa.ListArray.from_arrays(pa.array(np.append(0, text_ends), pa.int32()), pa.array(flat))
+
+
+def _blocks(texts: pa.StringArray):
+    """First and last row of each block of about ``BLOCK_BYTES``."""
+    block = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // BLOCK_BYTES
+    cuts = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+    return zip(cuts, cuts[1:])
 
 
 def write_tokens(docs: DataFrame, path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -77,7 +115,7 @@ def write_tokens(docs: DataFrame, path: str, model_path: str, id_col: str = "doc
     def encoded(batches):
         before = 0
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
+            texts = batch.column(1).fill_null("")
             for a, b in _blocks(texts):
                 ids = token_lists(texts[a:b], model, end_id)
                 sizes = ids.value_lengths().to_numpy().astype(np.int64)

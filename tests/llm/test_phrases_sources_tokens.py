@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -122,7 +123,7 @@ def model():
 
 def test_token_files(spark, docs, rows, model, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_BYTES", 30_000)
-    monkeypatch.setattr(token_files, "BLOCK_CHARS", 2_000)
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 2_000)
     token_files.write_tokens(docs, str(tmp_path / "out"), model)
     tokens = token_files.read_tokens(spark, str(tmp_path / "out"))
     tokenizer, want, start = Tokenizer.from_file(model), [], 0
@@ -155,5 +156,5 @@ def test_token_lists_equal_those_of_whole_texts(model):
     tokenizer, rng = Tokenizer.from_file(model), random.Random(1)
     texts = ["".join(rng.choice([" ", " ", "\n", "\t", "\x1c", "　", " ", "a", "I'll", "é", "7", "!", "漢", "\x85"])
                      for _ in range(rng.randrange(30))) for _ in range(3000)]
-    assert token_files.token_lists(texts, text_model).to_pylist() == [
+    assert token_files.token_lists(pa.array(texts), text_model).to_pylist() == [
         [*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
