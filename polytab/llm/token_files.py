@@ -25,9 +25,9 @@ END_ID = 0
 FILE_BYTES = 32 << 20
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 128 << 10
 #: Text bytes that a task encodes at a time.
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 #: Spans of text, and ids of spans, that a Python process remembers.
-KNOWN_SPANS, KNOWN_IDS = 3 << 18, 1 << 23
+KNOWN_SPANS, KNOWN_IDS = 1 << 19, 1 << 22
 WRITER = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
           "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size": str(PAGE_BYTES)}
 
@@ -42,7 +42,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.ids, self.ends = array("i", [self.end_id]), array("q", [0, 1])
+        self.ids, self.ends = array("i", [self.end_id]), array("i", [0, 1])
 
     def add(self, spans: list[str]) -> range:
         first = len(self.ends)
@@ -87,10 +87,12 @@ def token_lists(texts: pa.StringArray, model: str, end_id: int = END_ID) -> pa.L
         spans[firsts[whole]] = known.add(texts.take(pa.array(whole)).to_pylist())
 
     spans = np.insert(spans, firsts + sizes, 1)
-    ends, ids = np.frombuffer(known.ends, np.int64), np.frombuffer(known.ids, np.int32)
-    span_sizes = np.diff(ends, prepend=0)[spans]
-    out = np.cumsum(span_sizes)
-    flat = ids[np.arange(out[-1] if len(out) else 0) + np.repeat(ends[spans] - out, span_sizes)]
+    ends, ids = np.frombuffer(known.ends, np.int32), np.frombuffer(known.ids, np.int32)
+    span_sizes = np.diff(ends, prepend=np.int32(0))[spans]
+    out = np.cumsum(span_sizes, dtype=np.int32)
+    places = np.repeat(ends[spans] - out, span_sizes)
+    places += np.arange(len(places), dtype=np.int32)
+    flat = ids[places]
     text_ends = out[np.cumsum(sizes + 1) - 1]
     return pa.ListArray.from_arrays(pa.array(np.append(0, text_ends), pa.int32()), pa.array(flat))
 
