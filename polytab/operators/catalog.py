@@ -63,6 +63,31 @@ def with_catalog_columns(datasets: DataFrame) -> DataFrame:
             .drop("_info"))
 
 
+NUMERIC_TYPES = ("integer", "year", "number")
+
+
+def common_type(a: Column, b: Column) -> Column:
+    """The narrowest field type that reads all values of both: a number type for two of them, else ``string``."""
+    both_numeric = a.isin(*NUMERIC_TYPES) & b.isin(*NUMERIC_TYPES)
+    return (F.when(a == b, a).when(both_numeric, F.when((a == "number") | (b == "number"), "number").otherwise("integer"))
+            .otherwise("string"))
+
+
+def with_field_types(info: Column, types: Column) -> Column:
+    """A descriptor (JSON text) with other field types, by position; all else in it stays."""
+    def entries(value: Column) -> Column:
+        return F.try_variant_get(value, "$", "map<string,variant>")
+
+    def put(members: Column, key: str, value: Column) -> Column:
+        return F.map_concat(F.map_filter(members, lambda k, _: k != key), F.create_map(F.lit(key), value))
+
+    top = entries(F.try_parse_json(info))
+    schema = entries(F.try_element_at(top, F.lit("schema")))
+    fields = F.try_variant_get(F.try_element_at(schema, F.lit("fields")), "$", "array<map<string,variant>>")
+    typed = F.transform(fields, lambda f, i: put(f, "type", F.get(types, i).cast("variant")))
+    return F.to_json(F.to_variant_object(put(top, "schema", F.to_variant_object(put(schema, "fields", F.to_variant_object(typed))))))
+
+
 def view_name(namespace: Column, name: Column) -> Column:
     """Temp-view name ``vw_<ns>__<uname>`` (``vw_<uname>`` in the default namespace)."""
     ns = slugify(F.lower(namespace))
