@@ -35,4 +35,6 @@ def write_and_read(spark: SparkSession, df: DataFrame, label: str,
     """Persist ``df`` and return the stored table, with the original column order and types."""
     path = write_table(spark, df, label, partition_by)
     back = spark.read.parquet(path)
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    kept = partition_by or ()  # partition values are read with types of their own
+    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) if f.name in kept else back[f.name]
+                         for f in df.schema.fields])

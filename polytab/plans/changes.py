@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from polytab.operators import changes
+from polytab.plans._io import write_and_read
 from polytab.tables import Tables
 
 
@@ -14,6 +15,12 @@ def dataset_diff(spark: SparkSession, folder: str) -> DataFrame:
     return changes.load_changes(t.dataset_loads, t.datasets)
 
 
+def dataset_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past state of the rows of keyed datasets, with the loads during which it held, written as a table."""
+    t = Tables(spark, folder)
+    return write_and_read(spark, changes.row_versions(t.dataset_loads, t.datasets), "history")
+
+
 def namespace_language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Languages that each namespace's datasets declare, against its default language."""
     t = Tables(spark, folder)
