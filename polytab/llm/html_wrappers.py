@@ -48,6 +48,12 @@ DIGEST = "\n"
 BLOCK_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd td th tr pre blockquote figure".split())
 
 
+#: Elements nested deeper than this count as part of the one at this depth, as in browsers.
+MAX_DEPTH = 200
+#: Names such as ``post-17`` differ from page to page: what comes from the first digit on doesn't count.
+OWN_PART = re.compile(r"[_-]*\d\S*")
+
+
 class Node:
     """An element of a page or wrapper: text directly in it, and its block elements in order."""
 
@@ -110,11 +116,14 @@ def parse(page: str) -> Node:
                 n -= 1
             close(n)
         end_run()
-        names = " ".join(m.strip("\"'") for m in NAMES.findall(token[4] or ""))
+        tags.append(tag)
+        if len(path) > MAX_DEPTH:
+            path.append(path[-1])
+            continue
+        names = OWN_PART.sub("", " ".join(m.strip("\"'") for m in NAMES.findall(token[4] or ""))).strip()
         node = Node(f"{tag}.{names}" if names else tag)
         path[-1].children.append(node)
         path.append(node)
-        tags.append(tag)
     close(1)
     return root
 

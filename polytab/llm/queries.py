@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polytab.llm import (domain_mixing, exact_dedup, host_quality, html_wrappers, phrase_trees, piece_sampling,
-                         repeated_passages, simhash_pivots, source_divergence, token_files, toxicity, url_filter)
+                         repeated_passages, secret_scan, simhash_pivots, source_divergence, token_files, toxicity, url_filter)
 from polytab.session import new_output_dir
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
@@ -81,6 +81,13 @@ def split_at_middle(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return docs.where(early), docs.where(~early)
 
 
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a secret in the documents with its score. The words of ``benchmark`` serve as dictionary."""
+    dictionary = _table(spark, folder, "benchmark").select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).distinct()
+    model = secret_scan.train(_table(spark, folder, "secret_findings"), dictionary)
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"), model, dictionary)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all documents: the later half of the ids as a new batch against the earlier half."""
     return exact_dedup.deduplicate(*split_at_middle(_table(spark, folder, "documents")))

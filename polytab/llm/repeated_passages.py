@@ -11,6 +11,7 @@ smallest id is sent on. A passage that a third of all documents share thus costs
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import compress
 
 import numpy as np
@@ -43,6 +44,10 @@ def _unpack(payloads: list[bytes], sizes: list[int], n_columns: int) -> list[np.
     return [np.concatenate([np.ascontiguousarray(p[i].T).view("<u8").ravel() for p in parts]) for i in range(n_columns)]
 
 
+def _word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(words: np.ndarray) -> np.ndarray:
     """Rabin-Karp hash (modulo 2^64) of each run of 13 word hashes."""
     h = np.zeros(max(len(words) - WINDOW_WORDS + 1, 0), np.uint64)
@@ -73,11 +78,11 @@ def _sent(columns: list[np.ndarray], part: np.ndarray, settled: bool):
                             pa.array([_pack(*(c[a:b] for c in columns)) for a, b in spans], pa.binary())], schema=SENT)
 
 
-def _removals(ids: np.ndarray, at: np.ndarray, n_parts: int):
+def _removals(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, n_parts: int):
     """Windows to remove, as sent to the groups of documents that hold them."""
     part = ids.astype(np.int64) % n_parts
     order = np.argsort(part, kind="stable")
-    return _sent([ids[order], at[order]], part[order], True)
+    return _sent([ids[order], at[order], hashes[order]], part[order], True)
 
 
 def _hash_block(ids: list[int], words: list[np.ndarray], n_parts: int):
@@ -87,7 +92,7 @@ def _hash_block(ids: list[int], words: list[np.ndarray], n_parts: int):
     inside = at <= (np.repeat(lengths, lengths) - WINDOW_WORDS)[:len(hashes)]
     hashes, at, owners = hashes[inside], at[inside], np.repeat(np.array(ids, np.int64), lengths)[:len(inside)][inside]
     order, settled = _held_earlier(hashes, owners)
-    yield _removals(owners[order[settled]], at[order[settled]], n_parts)
+    yield _removals(hashes[order[settled]], owners[order[settled]], at[order[settled]], n_parts)
     order = order[~settled]
     hashes = hashes[order]
     bucket = ((hashes >> np.uint64(32)) * np.uint64(n_parts)) >> np.uint64(32)
@@ -102,7 +107,7 @@ def _hash_windows(n_parts: int):
                 found = text.as_buffer().to_pybytes().split() if text.is_valid and doc_id.is_valid else []
                 if len(found) >= WINDOW_WORDS:
                     ids.append(doc_id.as_py())
-                    words.append(np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found)))
+                    words.append(_word_hashes(found))
                     size += len(found)
                 if size >= BLOCK_WINDOWS:
                     yield from _hash_block(ids, words, n_parts)
@@ -120,19 +125,20 @@ def _settle_bucket(n_parts: int):
             return done
         order, repeated = _held_earlier(hashes, ids.view(np.int64))
         found = order[repeated]
-        return pa.concat_tables([done.cast(SENT), pa.Table.from_batches([_removals(ids[found], at[found], n_parts)])])
+        return pa.concat_tables([done.cast(SENT), pa.Table.from_batches([_removals(hashes[found], ids[found], at[found], n_parts)])])
     return settle
 
 
 def _cut(id_col: str, id_type: pa.DataType):
     """Apply the removals of a group of documents to their words."""
     def cut(docs: pa.Table, removals: pa.Table) -> pa.Table:
-        ids, at = _unpack(removals["payload"].to_pylist(), removals["n"].to_pylist(), 2)
+        ids, at, hashes = _unpack(removals["payload"].to_pylist(), removals["n"].to_pylist(), 3)
         order = np.argsort(ids.view(np.int64), kind="stable")
-        ids, at = ids.view(np.int64)[order], at[order].astype(np.int64)
+        ids, at, hashes = ids.view(np.int64)[order], at[order].astype(np.int64), hashes[order]
         doc_ids = docs[id_col].to_pylist()
         wanted = np.array([i if i is not None else -1 for i in doc_ids], np.int64)
         first, last = np.searchsorted(ids, wanted, "left"), np.searchsorted(ids, wanted, "right")
+        shared = {i for i, n in Counter(doc_ids).items() if n > 1}
         n_words, n_removed, kept, spans = [], [], [], []
         for doc_id, text, a, b in zip(doc_ids, docs["text"], first, last):
             words = text.as_buffer().to_pybytes().split() if text.is_valid else []
@@ -142,8 +148,13 @@ def _cut(id_col: str, id_type: pa.DataType):
                 kept.append(b" ".join(words))
                 spans.append([])
                 continue
+            mine = at[a:b]
+            if doc_id in shared:  # the windows of all rows with this id: keep those that this text has at their place
+                own = window_hashes(_word_hashes(words))
+                inside = mine < len(own)
+                mine = mine[inside][own[mine[inside]] == hashes[a:b][inside]]
             starts = np.zeros(len(words) + 1, np.int64)
-            starts[at[a:b] + 1] = 1
+            starts[mine + 1] = 1
             seen = np.cumsum(starts)
             covered = seen[1:] > np.concatenate([np.zeros(WINDOW_WORDS, np.int64), seen[1:]])[:len(words)]
             n_removed.append(int(covered.sum()))

@@ -313,7 +313,8 @@ def test_secret_scan(spark):
     frames = [('token = "{}"', 1), ("commit {} merged", 0), ("password: {}", 1), ("checksum {} of", 0)]
     table = [(f"{words(rng, 4)} {frames[i % 4][0].format(value(i))} {words(rng, 4)}", "app/main.py", frames[i % 4][1])
              for i in range(400)]
-    findings = spark.createDataFrame(table[:300], "text string, path string, is_secret int")
+    findings = spark.createDataFrame([(*r, value(i)) for i, r in enumerate(table[:300])] + [("x", None, None, "x"), ("y", "", 1, "")],
+                                     "text string, path string, is_secret int, candidate string")
     dictionary = spark.createDataFrame([("stone",), (None,)], "word string")
     model = secret_scan.train(findings, dictionary)
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(table[300:])] + [(900, None, None, 0), (901, "", "", 0)],
@@ -329,3 +330,56 @@ def test_all_secrets_of_one_word_are_found(spark):
     got = secret_scan.find_candidates(df, "doc_id", "text", "source").orderBy("run_no").collect()
     assert [(r.word_no, r.run_no, r.candidate) for r in got] == [(1, 0, "made1up2secret3value4"),
                                                                  (1, 1, "another5made6up7value")]
+
+
+def test_short_and_plain_secrets_are_scored(spark):
+    """Made-up credentials without digits, short ones, and one in a URL."""
+    texts = {'PASSWORD=correctHorseBatteryStaple': ["correctHorseBatteryStaple"], "the password tr0ub& is": ["tr0ub&"],
+             'pwd: "shortone"': ["shortone"], "db://user:letters@host/x": ["letters"], "plain words only, nothing else": [],
+             '{"apiKey": "abcdefghijklmnopqrstuvwx", "n": 1}': ["abcdefghijklmnopqrstuvwx"]}
+    df = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = collections.defaultdict(set)
+    for r in secret_scan.find_candidates(df, "doc_id", "text", "source").collect():
+        got[r["id"]].add(r["candidate"])
+    assert all(set(want) <= got[i] for i, want in enumerate(texts.values())) and not got[4]
+
+
+def test_secrets_among_reviewed_findings(spark, data_dir):
+    """Findings held out of training: most secrets score one half or more, and most of those that do are secrets."""
+    found = spark.read.parquet(f"{data_dir}/sf0.1/secret_findings.parquet").where("is_secret IS NOT NULL")
+    held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    dictionary = spark.createDataFrame([("stone",)], "word string")
+    model = secret_scan.train(found.where(~held_out), dictionary)
+    rest = found.where(held_out)
+    scores = secret_scan.scan_secrets(rest, model, dictionary, "finding_id", path_col="path").where("is_secret")
+    named = {(r["finding_id"], r["candidate"]) for r in scores.collect()}
+    truth = {(r["finding_id"], r["candidate"]): r["is_secret"] for r in rest.collect()}
+    hits = sum(t and k in named for k, t in truth.items())
+    assert hits >= 0.55 * sum(truth.values()) and hits >= 0.75 * sum(k in named for k in truth)
+    assert secret_scan.scan_secrets(rest.limit(0), model, dictionary, "finding_id", path_col="path").collect() == []
+
+
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    """Each of two texts with one id loses its own repeated words."""
+    rng = random.Random(2)
+    shared, other = words(rng, 40), words(rng, 30)
+    rows = [(1, shared), (2, other), (5, words(rng, 50) + " " + shared), (5, "short " + other), (5, "x"), (5, None)]
+    got = {(r["doc_id"], r["n_words"]): (r["n_removed"], r["kept_text"]) for r in repeated_passages.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[5, 90] == (40, " ".join(rows[2][1].split()[:50])) and got[5, 31] == (30, "short")
+    assert got[5, 1] == (0, "x") and got[5, 0] == (0, "") and got[1, 40][0] == got[2, 30][0] == 0
+
+
+def test_deep_pages_and_names_of_their_own(spark):
+    """Made-up pages: thousands of nested elements, and elements numbered anew on each page."""
+    deep = "<body><nav>Menu</nav>" + "<div>" * 10_000 + "<p>Deep text</p>" + "</div>" * 10_000 + "</body>"
+    rows = [(0, "http://deep.org/a", deep)]
+    for i in range(1, 300):
+        rows.append((i, f"http://posts.org/{i}", f"<body><div class=menu><p>Start</p></div><div id=post-{i}><h1>Title {i}</h1>"
+                     f"<p>Story {i} goes on.</p></div><div id=imprint><p>Imprint</p></div></body>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_wrappers.extract_main_text(pages).collect()}
+    assert got[0] == "Deep text"
+    assert all(got[i] == f"Title {i}\n\nStory {i} goes on." for i in range(1, 300)), got[7]
+    wrapper = html_wrappers.infer_wrappers(pages.selectExpr("'h' AS host", "html").where("html NOT LIKE '%Deep%'")).first()
+    assert len(wrapper["wrapper"]) < 2000
