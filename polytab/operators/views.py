@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +55,16 @@ def parsed_rows(records: DataFrame, with_raw: bool = True) -> DataFrame:
     return out.select(*cols, "_p.*")
 
 
-def typed_columns(schema: DatasetSchema, row: Column | None = None,
-                  raw: Column | None = None) -> list[Column]:
-    row = F.col("row") if row is None else row
-    raw = F.col("raw") if raw is None else raw
-    return [typed_element(F.get(row, i), F.get(raw, i), t).cast(spark_type(t)).alias(c)
-            for i, (t, c) in enumerate(zip(schema.types, schema.columns))]
+@lru_cache(1 << 14)
+def _typed_field(place: int, field_type: str | None, application: str) -> Column:
+    """Position ``place`` of ``row``, cast to its type. Datasets share these expressions, which take long to build."""
+    return typed_element(F.get("row", place), F.get("raw", place), field_type).cast(spark_type(field_type))
+
+
+def typed_columns(types: list[str | None], columns: list[str]) -> list[Column]:
+    """Typed columns of parsed rows, by position."""
+    application = SparkSession.active().sparkContext.applicationId
+    return [_typed_field(i, t, application).alias(c) for i, (t, c) in enumerate(zip(types, columns))]
 
 
 def typed_view(spark: SparkSession, records: DataFrame, datasets: DataFrame, dataset_id: int,
@@ -81,13 +86,17 @@ def typed_view(spark: SparkSession, records: DataFrame, datasets: DataFrame, dat
 
 
 def _typed(records: DataFrame, schema: DatasetSchema, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
-    rows = parsed_rows(records.where(F.col("dataset_id") == schema.dataset_id))
-    return rows.select(*[F.col(k) for k in keep], *typed_columns(schema))
+    return _typed_rows(parsed_rows(records), schema, keep)
+
+
+def _typed_rows(rows: DataFrame, schema: DatasetSchema, keep: tuple[str, ...] = ("record_id",)) -> DataFrame:
+    """``rows`` are parsed; the filter on the dataset still reaches the scan."""
+    return rows.where(F.col("dataset_id") == schema.dataset_id).select(*[F.col(k) for k in keep], *typed_columns(schema.types, schema.columns))
 
 
 def register_typed_views(records: DataFrame, datasets: DataFrame) -> list[str]:
     """A typed temp view of each of ``datasets``; of those that share a name, the smallest id has it."""
-    schemas = dataset_schemas(datasets)
+    schemas, rows = dataset_schemas(datasets), parsed_rows(records)
     for schema in reversed(schemas):
-        _typed(records, schema).createOrReplaceTempView(schema.view)
+        _typed_rows(rows, schema).createOrReplaceTempView(schema.view)
     return [s.view for s in schemas]
