@@ -7,6 +7,7 @@ The tables of the catalog are:
 - ``manifest``: what the loader is asked to load
 - ``descriptors``: fetched ``datapackage.json`` bodies
 - ``csv_files``: raw CSV file texts
+- ``source_updates``: new texts of files and descriptors, seen after they were fetched
 - ``datasets``: the catalog of loaded datasets
 - ``records``: the unified table, one JSON row (or chunk) per record
 - ``dataset_loads``: successive complete loads of datasets with a key
@@ -32,6 +33,12 @@ class Tables:
         self.spark = spark
         self.folder = folder
 
+    def but(self, **tables: DataFrame) -> Tables:
+        """The same tables, with others in place of those named."""
+        other = Tables(self.spark, self.folder)
+        other.__dict__.update(self.__dict__, **tables)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
