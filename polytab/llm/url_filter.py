@@ -3,6 +3,8 @@
 A rule names a host and a path prefix, as ``example.com/en/``, and fits the host and all its subdomains. A URL has
 one key for each of its host's suffixes and each listed path length. The filter's blocks are rows of a table, so a
 list of any size is probed by an equi-join; only keys that pass it reach the join with the list itself.
+
+Each host and beginning of a path is judged once. Where one has many URLs, they get its verdict in many tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,10 @@ from pyspark.sql import functions as F
 
 LANES = 4
 BITS_PER_RULE = 16
+#: A host and beginning of a path with at least one of so many URLs is dealt over ``SALTS`` tasks. There can't be more of
+#: these than this number, so they are broadcast.
+BUSY_PARTS = 1000
+SALTS = 64
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -66,7 +72,9 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
                            lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     heads = F.transform(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("head")),
                         lambda n: F.substring(F.col("head"), F.lit(1), n))
-    keys = (pages.select("host", "head").distinct()
+    counted = pages.groupBy("host", "head").agg(F.count(F.lit(1)).alias("n"))
+    busy = F.broadcast(counted.where(F.col("n") * BUSY_PARTS >= urls.count()).select("host", "head", F.lit(True).alias("busy")))
+    keys = (counted.select("host", "head")
             .withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode(heads))
             .withColumn("key", F.concat("suffix", "prefix"))
             .withColumn("block", _block(F.col("key"), n_blocks)))
@@ -76,6 +84,10 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
              .groupBy("host", "head")
              .agg(F.max(F.struct(F.length("rule").alias("n"), F.length("suffix").alias("host_length"),
                                  "rule", "rule_verdict")).alias("best")))
-    return (pages.join(found, ["host", "head"], "left")
+    salt = F.when(F.col("busy"), F.pmod(F.xxhash64(id_col, "path"), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col("busy"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    dealt = pages.join(busy, ["host", "head"], "left").withColumn("salt", salt)
+    verdicts = found.join(busy, ["host", "head"], "left").select("host", "head", "best", F.explode(salts).alias("salt"))
+    return (dealt.join(verdicts, ["host", "head", "salt"], "left")
             .select(id_col, "host", "path", F.col("best.rule").alias("rule"),
                     F.coalesce("best.rule_verdict", F.lit("allow")).alias("verdict")))

@@ -248,6 +248,25 @@ def test_url_rules(spark):
     assert [r.rule for r in got] == [*urls.values(), None]
     assert all(r.verdict == dict(URL_RULES).get(r.rule, "allow") for r in got)
     assert {r.verdict for r in url_filter.judge_urls(df, rules.limit(0)).collect()} == {"allow"}
+    assert url_filter.judge_urls(df.limit(0), rules).count() == 0
+
+
+def test_url_rules_on_busy_and_rare_hosts(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "BUSY_PARTS", 10)
+    rng, hosts = random.Random(5), ["a.net", "example.com", "www.example.com", "b.org", *(f"h{i}.net" for i in range(40))]
+    urls = [f"http://{rng.choice(hosts[:4] if rng.random() < 0.8 else hosts)}/{rng.choice(['en', 'es', 'fr', 'x'])}/{i % 7}"
+            for i in range(600)]
+
+    def longest(url):
+        host, path = url.removeprefix("http://").split("/", 1)
+        fits = [r for r, _ in URL_RULES if f".{host}".endswith("." + r.split("/")[0]) and f"/{path}".startswith(r[r.index("/"):])]
+        return max(fits, key=len, default=None)
+    # every tenth row lies there twice
+    rows = [(i, u) for i, u in enumerate(urls)] + [(i, u) for i, u in enumerate(urls) if i % 10 == 0]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string"),
+                                spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+    want = collections.Counter((i, longest(u), dict(URL_RULES).get(longest(u), "allow")) for i, u in rows)
+    assert collections.Counter((r.page_id, r.rule, r.verdict) for r in got.collect()) == want
 
 
 def test_toxicity_ignores_who_is_mentioned(spark):
