@@ -2,13 +2,14 @@
 
 A classifier fitted to labelled documents gives each document a probability for every domain. Each document then
 gets a nonnegative rate, the number of times it is to be used on average, so that the expected tokens of each domain
-meet the targets. Of all such rates the ones closest to 1 are taken. They follow from a document's probabilities and one
-weight per domain, which Newton's method finds. A step only needs a few sums over all documents.
+meet the targets. The rates are fitted by least squares with projected gradient steps: all start at 1, and each step
+moves every document's rate against the gradient of the squared misfit, then back to 0 if it fell below. Domains differ
+in size by orders of magnitude, so their misfits are weighed by how freely the documents can still change them. A step
+needs a few sums over all documents; the rates themselves are a column expression and never leave the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -26,9 +27,13 @@ SAMPLE_ROWS = 10_000
 N_FEATURES = 1 << 14
 #: Rates are found once each domain is within this part of its target.
 TOLERANCE = 0.001
-#: How a domain's squared relative misfit is weighed against the squared change of rates: 1 to this. The second, nearly
-#: exact, tells whether any rates meet the targets; the first gives the compromise if none do.
-SLACKS = (1e-2, 1e-10)
+#: No document is used more often than this on average.
+MAX_RATE = 100.0
+MAX_STEPS = 60
+#: Steps are halved until they lessen the misfit; once they'd be shorter than this, the fit is over.
+SHORTEST = 1e-3
+#: Keeps domains that hardly any document can change from taking over the step, as a part of their squared target.
+DAMPING = 1e-4
 
 
 def _tokens(text: Column) -> Column:
@@ -62,71 +67,50 @@ def domain_shares(docs: DataFrame, model: PipelineModel, n_domains: int, id_col:
                                           for i in range(n_domains)]))
 
 
-def domain_weights(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]],
-                   targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weights ``w`` for which the rates ``max(0, 1 + p @ w)`` meet the targets, and the parts that they lead to.
-
-    ``measure(w)`` gives means over all tokens: half the squared rate, the domains' parts, and the products ``p_i * p_j``
-    of documents with a positive rate. Steps are halved until they bring the weights closer to the solution.
-    """
-    weights = np.zeros(len(targets))
-    state = measure(weights)
-    scale = np.where(targets > 0, targets, np.where(state[1] > 0, state[1], 1.0))
-    compromise = None
-    for slack in SLACKS:
-        give = slack * scale ** 2
-
-        def height(w: np.ndarray, half_square: float) -> float:
-            return half_square - targets @ w + give @ w ** 2 / 2
-
-        while True:
-            _, parts, products = state
-            if np.all(np.abs(parts - targets) <= TOLERANCE * scale):
-                return weights, parts
-            slope = parts - targets + give * weights
-            if np.all(np.abs(slope) <= TOLERANCE * scale / 10):
-                break
-            step = -np.linalg.solve(products + np.diag(give), slope)
-            here, part = height(weights, state[0]), 1.0
-            while part > 1e-6:
-                state = measure(weights + part * step)
-                if height(weights + part * step, state[0]) <= here + 1e-4 * part * (slope @ step):
-                    break
-                part /= 2
-            else:
-                break
-            weights = weights + part * step
-        compromise = compromise or (weights, parts)
-    return compromise
-
-
-def solve_rates(shares: DataFrame, targets: list[float]) -> tuple[Column, list[float]]:
+def solve_rates(shares: DataFrame, targets: list[float], max_rate: float = MAX_RATE) -> tuple[Column, list[float]]:
     """Rate of each row, as a column over ``p0, p1, ...``, and the domains' shares of all tokens that it leads to.
 
-    Each domain ends within ``TOLERANCE`` of its target. Only if no rates can do that, as when hardly any document
-    belongs to a wanted domain, are the rates a compromise between the targets and using each document once.
+    Each domain ends within ``TOLERANCE`` of its target. Only if no rates up to ``max_rate`` can do that, as when hardly any
+    document belongs to a wanted domain, do they end where steps bring the domains no closer. A domain that no document
+    belongs to is left out of account.
     """
     n = len(targets)
     total = shares.agg(F.sum("n_tokens")).first()[0]
+    rate, wanted = F.lit(1.0), np.array(targets, float)
     if not total:
-        return F.lit(1.0), [0.0] * n
+        return rate, [0.0] * n
     pairs = [(i, j) for i in range(n) for j in range(n)]
 
-    def rate_of(weights: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), reduce(Column.__add__, [F.col(f"p{k}") * float(w) for k, w in enumerate(weights)],
-                                             F.lit(1.0)))
-
-    def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        used = F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
-        sums = shares.withColumn("rate", rate_of(weights)).agg(
-            F.sum(F.col("n_tokens") * F.col("rate") * F.col("rate") / 2),
+    def measure(rate: Column) -> tuple[np.ndarray, np.ndarray]:
+        """Means over all tokens: the domains' parts, and the products ``p_i * p_j`` where the rate is within its bounds."""
+        free = F.when((F.col("rate") > 0) & (F.col("rate") < max_rate), F.col("n_tokens")).otherwise(0)
+        sums = shares.withColumn("rate", rate).agg(
             *[F.sum(F.col("n_tokens") * F.col("rate") * F.col(f"p{k}")) for k in range(n)],
-            *[F.sum(used * F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs]).first()
+            *[F.sum(free * F.col(f"p{i}") * F.col(f"p{j}")) for i, j in pairs]).first()
         means = np.array(sums, float) / total
-        return means[0], means[1:n + 1], means[n + 1:].reshape(n, n)
-
-    weights, parts = domain_weights(measure, np.array(targets, float))
-    return rate_of(weights), parts.tolist()
+        return means[:n], means[n:].reshape(n, n)
+
+    parts, products = measure(rate)
+    held = parts > 0
+    scale = np.where(wanted > 0, wanted, np.where(held, parts, 1.0))
+    for _ in range(MAX_STEPS):
+        misfit = np.where(held, parts - wanted, 0.0)
+        if np.all(np.abs(misfit) <= TOLERANCE * scale):
+            break
+        weighing = np.linalg.inv(products + DAMPING * np.diag(scale ** 2))
+        slope, height, length = weighing @ misfit, misfit @ weighing @ misfit, 1.0
+        while length > SHORTEST:
+            moved = reduce(Column.__sub__, [F.col(f"p{k}") * float(length * x) for k, x in enumerate(slope)], rate)
+            moved = F.least(F.lit(float(max_rate)), F.greatest(F.lit(0.0), moved))
+            now = measure(moved)
+            left = np.where(held, now[0] - wanted, 0.0)
+            if left @ weighing @ left < height * (1 - length / 10):
+                break
+            length /= 2
+        else:
+            break
+        rate, (parts, products) = moved, now
+    return rate, parts.tolist()
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",

@@ -321,6 +321,11 @@ def test_rates_meet_targets_of_rare_domains(spark):
     assert np.allclose(got[:3], targets, rtol=0.002) and np.allclose(parts, targets, rtol=0.002) and got[3] >= 0
     _, parts = domain_mixing.solve_rates(shares.withColumn("p2", F.lit(0.0)), targets)
     assert parts[2] == 0 and abs(parts[1] - 0.02) < 0.002
+    # a target out of reach: rates stay within their bounds
+    rate, parts = domain_mixing.solve_rates(shares.withColumn("p2", F.col("p2") / 1000), targets, max_rate=5)
+    low, high = shares.withColumn("p2", F.col("p2") / 1000).select(rate.alias("rate")).agg(F.min("rate"), F.max("rate")).first()
+    assert low >= 0 and high == 5 and 0 < parts[2] < 0.01
+    assert domain_mixing.solve_rates(shares.limit(0), targets)[1] == [0, 0, 0]
 
 
 def test_secret_scan(spark):
