@@ -159,6 +159,18 @@ def test_value_of_every_field_looks_for_no_partner(spark):
     assert references.find_references(same, datasets).count() == 40 * 39
 
 
+def test_value_that_the_key_field_lacks_is_broken(spark):
+    """A made-up field that refers to the keys of another dataset, but for one value."""
+    info = json.dumps({"schema": {"fields": [{"name": "n"}]}})
+    datasets = spark.createDataFrame([(d, "x", f"d{d}", "tab-1apr", info) for d in (1, 2)],
+                                     "dataset_id long, namespace string, name string, jtd string, info string")
+    values = [(1, 0, str(v), 1) for v in range(30)] + [(2, 0, str(v), 3) for v in [*range(9), 77]]
+    df = spark.createDataFrame(values, "dataset_id long, pos int, value string, n_rows long")
+    found = references.find_references(df, datasets)
+    assert [tuple(r) for r in found.collect()] == [(2, 0, 1, 0, 10, 9)]
+    assert [tuple(r) for r in references.broken_values(df, found).collect()] == [(2, 0, 1, 0, "77", 3)]
+
+
 def test_mended_values(spark, odd):
     about, want = described(odd), {}
     words = {w: "true" for w in repair.TRUE_WORDS} | {w: "false" for w in repair.FALSE_WORDS}
