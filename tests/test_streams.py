@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from polytab.plans import streams
 from polytab.plans._io import new_collection
 from polytab.session import new_output_dir
 from polytab.sources.folders import load_folder_files
@@ -35,3 +36,19 @@ def test_load_monitor_restart(spark, data_dir):
         run_load_monitor(spark, f"{base}/in", records.schema, f"{base}/out", f"{base}/checkpoint").awaitTermination()
     key = str
     assert sorted(latest_totals(spark, f"{base}/out").collect(), key=key) == sorted(daily_loads(records).collect(), key=key)
+
+
+def _as_folders(spark, data_dir, *names):
+    """The named tables of the smallest folder, each a folder of several files."""
+    folder = new_output_dir(spark, "tables")
+    for name in names:
+        getattr(Tables(spark, f"{data_dir}/sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_load_monitor_reads_tables_of_several_files(spark, data_dir):
+    folder = _as_folders(spark, data_dir, "records")
+    want = daily_loads(Tables(spark, folder).records).collect()
+    assert len(want) > 0
+    for tables in (folder, f"{data_dir}/sf0.001"):
+        assert sorted(streams.load_monitor_stream(spark, tables).collect(), key=str) == sorted(want, key=str)
