@@ -52,3 +52,11 @@ def test_load_monitor_reads_tables_of_several_files(spark, data_dir):
     assert len(want) > 0
     for tables in (folder, f"{data_dir}/sf0.001"):
         assert sorted(streams.load_monitor_stream(spark, tables).collect(), key=str) == sorted(want, key=str)
+
+
+def test_folder_stream_reads_tables_of_several_files(spark, data_dir):
+    folder = _as_folders(spark, data_dir, "manifest", "csv_files", "datasets", "records")
+    want = load_folder_files(Tables(spark, folder).csv_files, Tables(spark, folder).manifest)[0].collect()
+    assert len(want) > 0
+    for tables in (folder, f"{data_dir}/sf0.001"):
+        assert sorted(streams.csv_folder_stream_ingest(spark, tables).collect(), key=str) == sorted(want, key=str)
