@@ -135,7 +135,7 @@ def merge_into(spark: SparkSession, folder: str) -> DataFrame:
     counts = t.records.groupBy(F.col("dataset_id").alias("source_id")).agg(F.count(F.lit(1)).alias("_n"))
     moved = merges.final_moves(pairs.where(F.col("status") == "merged").select("source_id", "into_id"))
     new_records = merges.move_records(t.records, moved)
-    write_table(spark, new_records, "unified_merged", ["dataset_id"])
+    write_table(spark, new_records, "unified_merged", sort_by=["dataset_id"])
     write_table(spark, t.datasets.join(moved.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti"),
                 "catalog_merged")
     gone = t.datasets.join(moved.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_semi")
@@ -153,7 +153,7 @@ def merge_many_into(spark: SparkSession, folder: str) -> DataFrame:
     groups = merges.merge_groups(t.datasets)
     merged = groups.where(F.col("status") == "merged").select("into_id", F.explode("sources").alias("source_id"))
     moved = merges.final_moves(merged.select("source_id", "into_id"))
-    write_table(spark, merges.move_records(t.records, moved), "unified_merged", ["dataset_id"])
+    write_table(spark, merges.move_records(t.records, moved), "unified_merged", sort_by=["dataset_id"])
     write_table(spark, t.datasets.join(moved.select(F.col("source_id").alias("dataset_id")), "dataset_id", "left_anti"),
                 "catalog_merged")
     counts = t.records.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -186,7 +186,7 @@ def drop_dataset(spark: SparkSession, folder: str) -> DataFrame:
     write_table(spark, t.datasets.join(dropped, "dataset_id", "left_anti"), "catalog_after_drop")
     kept = t.records.join(dropped, "dataset_id", "left_anti")
     return write_and_read(spark, kept.select("record_id", "dataset_id", "part_id", "row_no", "j", "loaded_at"),
-                          "unified_after_drop", ["dataset_id"]).select("record_id", "dataset_id")
+                          "unified_after_drop", sort_by=["dataset_id"]).select("record_id", "dataset_id")
 
 
 def records_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,4 +195,4 @@ def records_dedupe_latest(spark: SparkSession, folder: str) -> DataFrame:
     latest = rec.groupBy("dataset_id", "part_id", "row_no").agg(
         F.max_by(F.struct("record_id", "j"), F.struct("loaded_at", "record_id")).alias("k"))
     out = latest.select("dataset_id", "part_id", "row_no", "k.record_id", "k.j")
-    return write_and_read(spark, out, "unified_dedup", ["dataset_id"])
+    return write_and_read(spark, out, "unified_dedup", sort_by=["dataset_id"])

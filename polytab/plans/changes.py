@@ -33,7 +33,7 @@ def schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     widened = with_field_types(F.col("info"), F.transform("_types", lambda x: x["field_type"]))
     catalog = t.datasets.join(types, "dataset_id").withColumn("info", widened).drop("_types")
     write_table(spark, catalog, "widened_catalog")
-    write_table(spark, t.dataset_loads.withColumnRenamed("load_no", "part_id"), "loaded_rows", ["dataset_id"])
+    write_table(spark, t.dataset_loads.withColumnRenamed("load_no", "part_id"), "loaded_rows", sort_by=["dataset_id"])
     return steps
 
 
