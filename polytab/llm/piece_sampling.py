@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Characters that a task samples at a time.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 21
 #: How far the log weight of spelling an unlisted character in bytes lies below that of the rarest piece.
 BYTES_PENALTY = 10.0
 WORD = re.compile(r"\n| *[^ \n]+| +")

@@ -25,7 +25,7 @@ END_ID = 0
 FILE_BYTES = 32 << 20
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 128 << 10
 #: Text bytes that a task encodes at a time.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 1 << 22
 #: Spans of text, and ids of spans, that a Python process remembers.
 KNOWN_SPANS, KNOWN_IDS = 1 << 19, 1 << 22
 WRITER = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
