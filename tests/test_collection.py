@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polytab.plans import _io, catalog, packing, sources
+from polytab.session import new_output_dir
 from polytab.sources.collection import Collection
 from polytab.tables import Tables
 
@@ -121,3 +122,15 @@ def test_merged_dataset_names_the_origin_of_its_rows(spark, tables, kept):
             got[r["source"], cells[-1]] = got.get((r["source"], cells[-1]), 0) + 1
     assert got and all(n <= want[k] for k, n in got.items())
     assert c.records().count() == tables.records.count() + out.count()
+
+
+def test_loaded_datasets_share_few_files(spark):
+    datasets = spark.createDataFrame([], "dataset_id long, namespace string, name string, jtd string, is_canonic boolean, info string, created timestamp")
+    records = spark.createDataFrame([], "record_id long, dataset_id long, part_id int, row_no long, j string, loaded_at timestamp")
+    store = Collection(spark, new_output_dir(spark, "many"), datasets, records)
+    info = '{"schema": {"fields": [{"name": "n", "type": "integer"}]}}'
+    entries = spark.range(40).selectExpr("string(id) AS source", "'many' AS namespace", "concat('loaded ', id) AS name",
+                                         "'tab-1apr' AS jtd", f"'{info}' AS info")
+    store.load(entries, spark.range(80).selectExpr("string(id % 40) AS source", "1 AS part_id", "id AS row_no", "concat('[', id, ']') AS j"))
+    assert len(store.records().inputFiles()) < 20
+    assert sorted(r["n"] for r in spark.table("vw_many__loaded_7").collect()) == [7, 47]
