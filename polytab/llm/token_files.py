@@ -25,9 +25,13 @@ END_ID = 0
 FILE_BYTES = 32 << 20
 ROW_GROUP_BYTES, PAGE_BYTES = 16 << 20, 128 << 10
 #: Text bytes that a task encodes at a time.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+#: Spans that the tokenizer gets as one text.
+JOINED_SPANS = 1 << 6
 #: Spans of text, and ids of spans, that a Python process remembers.
-KNOWN_SPANS, KNOWN_IDS = 1 << 19, 1 << 22
+KNOWN_SPANS, KNOWN_IDS = 1 << 18, 1 << 21
+#: How byte-level tokenizers spell a space.
+SPACE = "\u0120"
 WRITER = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "true",
           "parquet.block.size": str(ROW_GROUP_BYTES), "parquet.page.size": str(PAGE_BYTES)}
 
@@ -37,12 +41,32 @@ class Encoder:
 
     def __init__(self, model: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer, self.end_id = Tokenizer.from_str(model), end_id
-        self.forget()
+        self.tokenizer = Tokenizer.from_str(model)
+        pieces = self.tokenizer.get_vocab()
+        self.opens_span = np.zeros(max(pieces.values(), default=0) + 1, bool)
+        self.opens_span[[i for piece, i in pieces.items() if piece.startswith(SPACE)]] = True
+        self.numbers: dict[str, int] = {}
+        self.ids, self.ends = array("i", [end_id]), array("i", [0, 1])
+        self.reused: list[np.ndarray] = []
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids, self.ends = array("i", [self.end_id]), array("i", [0, 1])
+        """Remember only the spans that were found again since the last time."""
+        kept = np.unique(np.concatenate([[0, 1], *self.reused]))
+        numbers = np.full(len(self.ends), -1)
+        numbers[kept] = np.arange(len(kept))
+        numbers = numbers.tolist()
+        self.numbers = {span: numbers[n] for span, n in self.numbers.items() if numbers[n] >= 0}
+        ids, ends = self.joined(kept)
+        self.ids, self.ends, self.reused = array("i", ids.tobytes()), array("i", ends.tobytes()), []
+
+    def joined(self, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the numbered spans, one after the other, and where each span ends among them."""
+        ends, ids = np.frombuffer(self.ends, np.int32), np.frombuffer(self.ids, np.int32)
+        sizes = np.diff(ends, prepend=np.int32(0))[spans]
+        out = np.cumsum(sizes, dtype=np.int32)
+        places = np.repeat(ends[spans] - out, sizes)
+        places += np.arange(len(places), dtype=np.int32)
+        return ids[places], out
 
     def add(self, spans: list[str]) -> range:
         first = len(self.ends)
@@ -51,10 +75,37 @@ class Encoder:
             self.ends.append(len(self.ids))
         return range(first, len(self.ends))
 
+    def add_words(self, spans: list[str]) -> range:
+        """As :meth:`add`, for spans of a space and a word that doesn't start with white space.
+
+        Many are encoded as one text, which is faster. In it, only the first piece of each span starts with a space.
+        """
+        first = len(self.ends)
+        for i in range(0, len(spans), JOINED_SPANS):
+            group = spans[i:i + JOINED_SPANS]
+            [encoding] = self.tokenizer.encode_batch_fast(["".join(group)], add_special_tokens=False)
+            ids = np.frombuffer(array("i", encoding.ids), np.int32)
+            starts = np.flatnonzero(self.opens_span[ids])
+            if len(starts) != len(group):  # a model that spells spaces in another way
+                self.add(group)
+                continue
+            ends = np.append(starts[1:], len(ids)) + len(self.ids)
+            self.ids.frombytes(ids.tobytes())
+            self.ends.frombytes(ends.astype(np.int32).tobytes())
+        return range(first, len(self.ends))
+
     def find(self, spans: list[str]) -> np.ndarray:
+        """Numbers of different spans; new ones are encoded."""
+        first = len(self.ends)
         new = [s for s in spans if s not in self.numbers]
-        self.numbers.update(zip(new, self.add(new)))
-        return np.fromiter(map(self.numbers.__getitem__, spans), np.int64, len(spans))
+        words = [s for s in new if s[:1] == " " and s[1:2].strip()]
+        self.numbers.update(zip(words, self.add_words(words)))
+        if len(words) < len(new):
+            others = [s for s in new if s not in self.numbers]
+            self.numbers.update(zip(others, self.add(others)))
+        found = np.fromiter(map(self.numbers.__getitem__, spans), np.int64, len(spans))
+        self.reused.append(found[found < first])
+        return found
 
 
 encoder = lru_cache(2)(Encoder)
@@ -73,12 +124,15 @@ def token_lists(texts: pa.StringArray, model: str, end_id: int = END_ID) -> pa.L
     sizes = split.value_lengths().to_numpy().astype(np.int64)
     firsts = np.cumsum(sizes) - sizes
     coded = split.flatten().dictionary_encode()
-    codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    codes, distinct = coded.indices.to_numpy(), coded.dictionary
+    words = distinct.to_numpy(zero_copy_only=False).tolist()
     spans = known.find([" " + w for w in words])[codes]
     starting, which = np.unique(codes[firsts], return_inverse=True)
     spans[firsts] = known.find([words[c] for c in starting])[which]
 
-    opens, closes = (np.array([not w or w[i].isspace() for w in words], bool)[codes] for i in (0, -1))
+    empty = pc.equal(distinct, "")
+    opens, closes = (pc.or_(empty, pc.utf8_is_space(pc.utf8_slice_codeunits(distinct, *end))).to_numpy(zero_copy_only=False)[codes]
+                     for end in ((0, 1), (-1, None)))
     opens[firsts] = False
     text_no = np.repeat(np.arange(len(texts)), sizes)
     whole = np.unique(text_no[1:][closes[:-1] & opens[1:]])
@@ -86,14 +140,8 @@ def token_lists(texts: pa.StringArray, model: str, end_id: int = END_ID) -> pa.L
         spans[np.isin(text_no, whole)] = 0
         spans[firsts[whole]] = known.add(texts.take(pa.array(whole)).to_pylist())
 
-    spans = np.insert(spans, firsts + sizes, 1)
-    ends, ids = np.frombuffer(known.ends, np.int32), np.frombuffer(known.ids, np.int32)
-    span_sizes = np.diff(ends, prepend=np.int32(0))[spans]
-    out = np.cumsum(span_sizes, dtype=np.int32)
-    places = np.repeat(ends[spans] - out, span_sizes)
-    places += np.arange(len(places), dtype=np.int32)
-    flat = ids[places]
-    text_ends = out[np.cumsum(sizes + 1) - 1]
+    flat, ends = known.joined(np.insert(spans, firsts + sizes, 1))
+    text_ends = ends[np.cumsum(sizes + 1) - 1]
     return pa.ListArray.from_arrays(pa.array(np.append(0, text_ends), pa.int32()), pa.array(flat))
 
 

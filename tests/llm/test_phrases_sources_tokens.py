@@ -158,3 +158,16 @@ def test_token_lists_equal_those_of_whole_texts(model):
                      for _ in range(rng.randrange(30))) for _ in range(3000)]
     assert token_files.token_lists(pa.array(texts), text_model).to_pylist() == [
         [*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_words_found_again_stay_known(model, monkeypatch):
+    monkeypatch.setattr(token_files, "KNOWN_SPANS", 40)
+    with open(model, encoding="utf-8") as file:
+        text_model = file.read()
+    tokenizer, known = Tokenizer.from_file(model), token_files.Encoder(text_model, 7)
+    monkeypatch.setattr(token_files, "encoder", lambda *_: known)
+    for n in range(9):
+        texts = ["often used\n, " + " ".join(f"once{n}-{i}" for i in range(30)), "  ", "often  kept"]
+        assert token_files.token_lists(pa.array(texts), text_model, 7).to_pylist() == [
+            [*e.ids, 7] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert {"often", " used\n,"} <= known.numbers.keys() and len(known.numbers) < 110
