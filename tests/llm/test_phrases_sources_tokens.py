@@ -2,6 +2,7 @@
 
 import collections
 import glob
+import itertools
 import os
 import random
 import re
@@ -171,3 +172,34 @@ def test_words_found_again_stay_known(model, monkeypatch):
         assert token_files.token_lists(pa.array(texts), text_model, 7).to_pylist() == [
             [*e.ids, 7] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert {"often", " used\n,"} <= known.numbers.keys() and len(known.numbers) < 110
+
+
+def test_words_beside_marks_are_encoded_once(model, monkeypatch):
+    """Made-up texts: each word comes with many different marks and line ends behind it."""
+    with open(model, encoding="utf-8") as file:
+        text_model = file.read()
+    tokenizer, known, given = Tokenizer.from_file(model), token_files.Encoder(text_model, 0), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    known.tokenizer = Counting()
+    monkeypatch.setattr(token_files, "encoder", lambda *_: known)
+    words = ["".join(w) for w in itertools.product("bdfgk", "aeiou", "lmnrs", "té")]
+    texts = ["- " + " ".join(w + mark for w in words) for mark in ["", ".", ",", "!?", ";", ".\n-", ":", ")"]]
+    assert token_files.token_lists(pa.array(texts), text_model).to_pylist() == [
+        [*e.ids, 0] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert sum(map(len, given)) < 1.1 * len(texts[0])
+
+
+def test_token_lists_around_marks_and_added_tokens(model):
+    with open(model, encoding="utf-8") as file:
+        text_model = file.read()
+    tokenizer, rng = Tokenizer.from_file(model), random.Random(2)
+    pieces = [" ", " ", "\n", "\r\n", "\xa0", "\u3000", "a", "Ab", "'s", "'", "é", "×", "÷.", "«", "7", ".", "-", "!?", "か", "ж",
+              "<|endoftext|>", "<|", "|>", "\x00"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(25))) for _ in range(5000)]
+    assert token_files.token_lists(pa.array(texts)[3:], text_model).to_pylist() == [
+        [*e.ids, 0] for e in tokenizer.encode_batch(texts[3:], add_special_tokens=False)]
